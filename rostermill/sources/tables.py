@@ -75,3 +75,22 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a frame once and cut its lineage, so that later stages of a job that
+    read it again neither recompute nor re-plan it.
+
+    The frame is checkpointed to the folder the session names in
+    ``spark.checkpoint.dir`` (shared by all executors, so a lost executor does not
+    lose it).  Without that setting the frame is persisted to memory and local
+    disk instead, which still avoids recomputation but keeps the lineage.
+    """
+    from pyspark import StorageLevel
+    spark = df.sparkSession
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if folder:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(folder)
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
