@@ -75,13 +75,12 @@ def clinic_ids(clinic_rules: DataFrame) -> DataFrame:
 
 def with_clinic_id(df: DataFrame, clinic_rules: DataFrame, clinic_col: str = "clinic") -> DataFrame:
     """Set ``clinic_id`` from the clinic name; blank, sentinel and unknown names give ''."""
-    ids = bounded_broadcast(clinic_ids(clinic_rules))
-    cols = [c for c in df.columns if c != "clinic_id"]
-    out = (df.withColumn("clinic_key", X.strip_ws(F.col(clinic_col)))
-           .join(ids, "clinic_key", "left")
-           .withColumn("clinic_id", F.coalesce("clinic_id", F.lit(""))))
-    order = df.columns if "clinic_id" in df.columns else cols + ["clinic_id"]
-    return out.select(*order)
+    ids = bounded_broadcast(clinic_ids(clinic_rules).withColumnRenamed("clinic_id", "_id"))
+    order = df.columns if "clinic_id" in df.columns else df.columns + ["clinic_id"]
+    return (df.withColumn("clinic_key", X.strip_ws(F.col(clinic_col)))
+            .join(ids, "clinic_key", "left")
+            .withColumn("clinic_id", F.coalesce("_id", F.lit("")))
+            .select(*order))
 
 
 def backfill_clinic_ids(master: DataFrame, clinic_rules: DataFrame) -> DataFrame:
