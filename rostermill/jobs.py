@@ -214,7 +214,7 @@ def project_records(spark: SparkSession, folder: str, with_mode: bool = False) -
     split = F.col("name_mode") == SPLIT
 
     def cell(field):
-        return F.get(F.col("cc"), F.col(f"{field}_idx"))
+        return F.col(f"f_{field}")
     cols = [F.when(~split, cell("name")).alias("name")]
     cols += [F.when(split, cell(f)).alias(f) for f in ("surname", "given_name", "patronymic")]
     cols += [cell(f).alias(f) for f in ("birth", "policy", "start", "end", "policyholder")]

@@ -37,7 +37,13 @@ RECORD_COLUMNS = ["file_id", "row_idx"] + RECORD_FIELDS
 
 
 def _cell(idx_col: str):
-    return F.get(F.col("cc"), F.col(idx_col))
+    """The cleaned cell at a profile column index (null when unresolved or out of range)."""
+    return X.clean_cell(F.get(F.col("cells"), F.col(idx_col)))
+
+
+# Fields read from a data row; each is cleaned once into a ``f_<field>`` column.
+ROW_FIELDS = ["name", "surname", "given_name", "patronymic", "birth", "policy", "start", "end",
+              "policyholder", "insurer"]
 
 
 def tabular_profile(sheet_rows: DataFrame, formats: DataFrame) -> DataFrame:
@@ -57,13 +63,16 @@ def tabular_profile(sheet_rows: DataFrame, formats: DataFrame) -> DataFrame:
 def data_rows(sheet_rows: DataFrame, profile: DataFrame) -> DataFrame:
     """Sheet-0 rows below each file's header with cleaned cells and the file's profile."""
     rows = sheet0(sheet_rows).join(profile, "file_id")
+    fields = [_cell(f"{f}_idx").alias(f"f_{f}") for f in ROW_FIELDS]
+    first = X.clean_cell(F.get(F.col("cells"), F.lit(0))).alias("f_first")
+    keep = [c for c in profile.columns if c != "file_id"]
     return (rows.filter(F.col("row_idx") > F.col("header_row"))
-            .withColumn("cc", X.clean_cells("cells")))
+            .select("file_id", "row_idx", *keep, *fields, first))
 
 
 def name_cell():
     """The cell that stop words and blanks are tested on: the surname in split layouts."""
-    return F.when(F.col("name_mode") == SPLIT, _cell("surname_idx")).otherwise(_cell("name_idx"))
+    return F.when(F.col("name_mode") == SPLIT, F.col("f_surname")).otherwise(F.col("f_name"))
 
 
 def has_stop_word(text, words_col: str = "stop_words"):
@@ -74,7 +83,7 @@ def has_stop_word(text, words_col: str = "stop_words"):
 def terminator_rows(rows: DataFrame) -> DataFrame:
     """First terminator row of each file whose layout ends its table at one."""
     term = (F.col("terminator") & name_cell().isNull()
-            & F.lower(F.coalesce(F.get(F.col("cc"), F.lit(0)), F.lit(""))).contains("клиентов"))
+            & F.lower(F.coalesce(F.col("f_first"), F.lit(""))).contains("клиентов"))
     return rows.filter(term).groupBy("file_id").agg(F.min("row_idx").alias("end_row"))
 
 
@@ -92,31 +101,26 @@ def numbered(c):
 
 
 def project(rows: DataFrame) -> DataFrame:
-    """Record fields of each kept row, by the profile's column indexes."""
-    whole = _cell("name_idx")
-    split = X.assemble_name(_cell("surname_idx"), _cell("given_name_idx"), _cell("patronymic_idx"))
-    full_name = F.upper(F.when(F.col("name_mode") == SPLIT, split).otherwise(whole))
-    start = F.when(F.col("start_idx").isNotNull(), X.normalize_date(_cell("start_idx"))) \
-        .otherwise(X.normalize_date(F.col("pre_start")))
-    end = F.when(F.col("end_idx").isNotNull(), X.normalize_date(_cell("end_idx"))) \
-        .otherwise(X.normalize_date(F.col("pre_end")))
-    holder = F.coalesce(_cell("policyholder_idx"), F.col("pre_policyholder"))
-    insurer = F.coalesce(_cell("insurer_idx"), F.col("insurer_label"))
+    """Record fields of each kept row, from the cleaned cells of the profile's columns."""
+    split = X.assemble_name("f_surname", "f_given_name", "f_patronymic")
+    full_name = F.upper(F.when(F.col("name_mode") == SPLIT, split).otherwise(F.col("f_name")))
+    start = F.when(F.col("start_idx").isNotNull(), F.col("f_start")).otherwise(F.col("pre_start"))
+    end = F.when(F.col("end_idx").isNotNull(), F.col("f_end")).otherwise(F.col("pre_end"))
     out = rows.select(
         "file_id", "row_idx",
         full_name.alias("full_name"),
-        X.normalize_date(_cell("birth_idx")).alias("birth_date"),
-        _cell("policy_idx").alias("policy_no"),
-        start.alias("coverage_start"), end.alias("coverage_end"),
-        insurer.alias("insurer"), holder.alias("policyholder"),
+        X.normalize_date("f_birth").alias("birth_date"),
+        F.col("f_policy").alias("policy_no"),
+        X.normalize_date(start).alias("coverage_start"), X.normalize_date(end).alias("coverage_end"),
+        F.coalesce("f_insurer", "insurer_label").alias("insurer"),
+        F.coalesce("f_policyholder", "pre_policyholder").alias("policyholder"),
         F.lit(None).cast("string").alias("row_comment"),
-        # row rules that need the projected values
-        (F.col("need_policy") & _cell("policy_idx").isNull()).alias("_no_policy"),
-        (F.col("min_name_len") > 0).alias("_min_len_rule"), "min_name_len",
-        (F.col("numbered") & numbered(F.get(F.col("cc"), F.lit(0))).isNull()).alias("_not_numbered"),
+        (F.col("need_policy") & F.col("f_policy").isNull()).alias("_no_policy"),
+        "min_name_len",
+        (F.col("numbered") & numbered(F.col("f_first")).isNull()).alias("_not_numbered"),
     )
     ok = (F.col("full_name") != "") & ~F.col("_no_policy") & ~F.col("_not_numbered") \
-        & (~F.col("_min_len_rule") | (F.length("full_name") >= F.col("min_name_len")))
+        & (F.length("full_name") >= F.col("min_name_len"))
     return out.filter(ok).select(*RECORD_COLUMNS, "row_comment")
 
 
@@ -171,22 +175,24 @@ def block_records(sheet_rows: DataFrame, formats: DataFrame) -> DataFrame:
     role_cols = [f"{r}_idx" for r in STACKED_DEFAULTS] + ["comment_idx"]
     rows = (rows.join(roles.select("file_id", F.col("header_row").alias("block_row"), *role_cols),
                       ["file_id", "block_row"])
-            .crossJoin(spec)
-            .withColumn("cc", X.clean_cells("cells")))
-    ordinal = numbered(_cell("ordinal_idx"))
-    name = _cell("name_idx")
-    group = _cell("group_idx")
+            .crossJoin(spec))
+    roles = ["ordinal", "policy", "name", "birth", "group", "start", "end", "comment"]
+    rows = rows.select("file_id", "row_idx", "stop_words", "insurer_label",
+                       *[_cell(f"{r}_idx").alias(f"f_{r}") for r in roles])
+    ordinal = numbered(F.col("f_ordinal"))
+    name = F.col("f_name")
+    group = F.col("f_group")
     holder = F.when(F.size(F.split(group, ";", -1)) >= 2,
                     X.strip_ws(F.substring_index(group, ";", -1))).otherwise(group)
-    comment = _cell("comment_idx")
+    comment = F.col("f_comment")
     kept = rows.filter((ordinal >= 1) & name.isNotNull() & ~has_stop_word(name))
     return kept.select(
         "file_id", "row_idx",
         F.upper(name).alias("full_name"),
-        X.normalize_date(_cell("birth_idx")).alias("birth_date"),
-        _cell("policy_idx").alias("policy_no"),
-        X.normalize_date(_cell("start_idx")).alias("coverage_start"),
-        X.normalize_date(_cell("end_idx")).alias("coverage_end"),
+        X.normalize_date("f_birth").alias("birth_date"),
+        F.col("f_policy").alias("policy_no"),
+        X.normalize_date("f_start").alias("coverage_start"),
+        X.normalize_date("f_end").alias("coverage_end"),
         F.col("insurer_label").alias("insurer"),
         holder.alias("policyholder"),
         F.when(F.lower(comment).contains(DEDUCTIBLE_WORD), comment).alias("row_comment"))
