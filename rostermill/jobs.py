@@ -488,3 +488,16 @@ def reconcile_inbox_master(spark: SparkSession, folder: str) -> DataFrame:
                                             read_table(spark, folder, "message_ledger"),
                                             read_table(spark, folder, "filter_rules"))
 
+
+
+def retry_pending_archives(spark: SparkSession, folder: str) -> DataFrame:
+    from .streaming.streams import retry_pending_archives as retry
+    rules = read_table(spark, folder, "filter_rules")
+    days = rules.filter(F.col("rule_set") == "days_back").select(F.col("value").cast("int")).first()
+    return retry(read_table(spark, folder, "landed_files"), read_mail(spark, folder), rules,
+                 int(days[0]) if days and days[0] is not None else 7)
+
+
+def ingest_mailbox_batch(spark: SparkSession, folder: str) -> DataFrame:
+    run, _ = P.ingest_mailbox_batch(_inputs(spark, folder), RUN_TIME, MAILBOX_BATCH_ID)
+    return run.appended

@@ -61,6 +61,14 @@ class IngestRun:
         self.batch_id = batch_id
         self.file_ids = file_ids
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        """Sheet rows of the run's files only (a semi join with the run's file list,
+        broadcast when that list is small, so rows of other files are never shuffled)."""
+        if self.file_ids is None:
+            return self.t.sheet_rows
+        return self.t.sheet_rows.join(self.files.select("file_id"), "file_id", "left_semi")
+
     # -- files ---------------------------------------------------------------
     @cached_property
     def files(self) -> DataFrame:
@@ -68,9 +76,9 @@ class IngestRun:
         lf = self.t.landed_files.filter(~F.col("filename").rlike(ARCHIVE_EXT))
         if self.file_ids is not None:
             lf = lf.join(self.file_ids.select("file_id").distinct(), "file_id", "left_semi")
-        return lf.select("file_id", "filename", "folder_path", "mailbox", "uid", "part_idx",
+        return materialize(lf.select("file_id", "filename", "folder_path", "mailbox", "uid", "part_idx",
                          "member_idx", "read_error", files.file_order().alias("file_order"),
-                         files.source_file().alias("source_file"))
+                         files.source_file().alias("source_file")))
 
     @cached_property
     def skip_flags(self) -> DataFrame:
@@ -95,7 +103,7 @@ class IngestRun:
     @cached_property
     def formats(self) -> DataFrame:
         """Detected layout of each file that has sheet rows (all files, eligible or not)."""
-        return materialize(detect.detect_formats(self.t.landed_files, self.t.messages, self.t.sheet_rows,
+        return materialize(detect.detect_formats(self.t.landed_files, self.t.messages, self.rows,
                                                  self.t.sender_rules, self.t.content_rules))
 
     @cached_property
@@ -105,11 +113,11 @@ class IngestRun:
     @cached_property
     def records(self) -> DataFrame:
         """Normalized records of the eligible files, with each row's own comment."""
-        return materialize(normalize.normalize_rosters(self.t.sheet_rows, self.eligible_formats))
+        return materialize(normalize.normalize_rosters(self.rows, self.eligible_formats))
 
     @cached_property
     def attributes(self) -> DataFrame:
-        return materialize(enrich.file_attributes(self.t.sheet_rows, self.t.landed_files,
+        return materialize(enrich.file_attributes(self.rows, self.t.landed_files,
                                                   self.t.messages, self.t.clinic_rules))
 
     @cached_property
@@ -139,3 +147,61 @@ class IngestRun:
 def ingest_folder_batch(inputs: Inputs, as_of: dt.date, batch_id: int) -> DataFrame:
     """Rows a folder run appends to the master (a dry run: nothing is written)."""
     return IngestRun(inputs, as_of, batch_id).appended
+
+
+def mailbox_file_ids(inputs: Inputs, as_of: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Files a mailbox run reads, and the messages it reads them from.
+
+    Messages are those the filters keep for ingestion and the ledger has not seen.
+    Their landed parts are read, and so are the members of their archives when
+    the mailbox has at least one password for the archive.  Returns
+    ``(file_ids, messages)`` where messages carry ``pending`` = an archive of the
+    message still lacks a password.
+    """
+    from ..operators import mail
+    t = inputs
+    kept = (mail.filter_messages(t.messages, t.filter_rules, as_of).filter(F.col("use") == "ingest")
+            .select("mailbox", "uid")
+            .join(mail.drop_seen_messages(t.messages, t.ledger), ["mailbox", "uid"]))
+    parts = (t.messages.join(kept.select("mailbox", "uid"), ["mailbox", "uid"], "left_semi")
+             .select("mailbox", "uid", F.explode("parts").alias("p"))
+             .select("mailbox", "uid", F.col("p.file_id").alias("file_id"))
+             .filter(F.col("file_id").isNotNull()))
+    paired = mail.pair_archives_with_passwords(t.landed_files, t.messages, t.filter_rules)
+    archives = (parts.join(paired, "file_id")
+                .select("mailbox", "uid", F.col("file_id").alias("archive_file_id"), "n_passwords"))
+    openable = archives.filter(F.col("n_passwords") > 0).select("archive_file_id")
+    members = (t.landed_files.join(openable, "archive_file_id", "left_semi").select("file_id"))
+    file_ids = parts.select("file_id").unionByName(members).distinct()
+    pending = (archives.filter(F.col("n_passwords") == 0).select("mailbox", "uid").distinct()
+               .withColumn("pending", F.lit(True)))
+    msgs = (kept.join(pending, ["mailbox", "uid"], "left")
+            .select("mailbox", "uid", "identity", F.coalesce("pending", F.lit(False)).alias("pending")))
+    return file_ids, msgs
+
+
+def ingest_mailbox_batch(inputs: Inputs, as_of: dt.datetime, batch_id: int) -> tuple[IngestRun, DataFrame]:
+    """The mailbox run: its ingestion run and the ledger ids it may record once the
+    master append has succeeded (messages without a pending archive)."""
+    file_ids, msgs = mailbox_file_ids(inputs, as_of)
+    file_ids, msgs = materialize(file_ids), materialize(msgs)
+    run = IngestRun(inputs, as_of.date(), batch_id, file_ids=file_ids)
+    handled = msgs.filter(~F.col("pending")).select(F.col("identity").alias("message_id"))
+    return run, handled
+
+
+def commit_run(run: IngestRun, master_path: str, handled: DataFrame | None = None,
+               ledger_path: str | None = None, seen_at: dt.datetime | None = None) -> None:
+    """Write a run: the master append first, the ledger only after it succeeded.
+
+    A failure between the two leaves the messages unrecorded, so the next run
+    reads them again and the record dedup absorbs the replay.  The merged ledger
+    is written to ``ledger_path`` as a new table (the input ledger is not touched).
+    """
+    from ..operators.mail import merge_ledger
+    from ..sinks.master import append_master
+    append_master(run.appended.drop("batch_id"), master_path, run.batch_id)
+    if handled is not None and ledger_path is not None:
+        seen = seen_at or dt.datetime.combine(run.as_of, dt.time())
+        merged = merge_ledger(run.t.ledger, handled, seen)
+        merged.write.mode("overwrite").parquet(ledger_path)
