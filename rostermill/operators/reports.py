@@ -79,8 +79,8 @@ def quality_issues(run, outcomes: DataFrame | None = None) -> DataFrame:
                 .groupBy("file_id")
                 .agg(F.count("*").alias("n"), F.array_sort(F.collect_list("full_name")).alias("names"))
                 .withColumn("kind", F.lit("no_dates")))
-    read_files = outcomes.filter(F.col("status").isin("header_not_found", "empty", "all_duplicates",
-                                                      "processed")).select("file_id")
+    # Clinic and comment are looked up only for files that produced records.
+    read_files = outcomes.filter(F.col("parsed") > 0).select("file_id")
     attrs = run.attributes.join(read_files, "file_id", "left_semi")
     empty = F.array().cast("array<string>")
     unmatched = attrs.filter(F.col("clinic") == UNKNOWN_CLINIC).select(
@@ -115,12 +115,22 @@ def skip_breakdown(outcomes: DataFrame) -> DataFrame:
     return parts.unionByName(total)
 
 
+SAMPLE_BUCKETS = 64
+
+
 def sample_issues(issues: DataFrame, files: DataFrame, n: int = 20) -> DataFrame:
-    """The first n issues of each kind in file order.  A window per kind is fine here:
-    there are a handful of kinds and the window keeps only n rows of each in order."""
+    """The first n issues of each kind in file order.
+
+    A kind can hold very many issues, so the ranking is done in two steps: the
+    first n of each (kind, hash bucket) are kept in parallel, and only those few
+    rows per kind are ranked together.
+    """
+    ordered = issues.join(files.select("file_id", "file_order"), "file_id") \
+        .withColumn("bucket", F.pmod(F.xxhash64("file_id"), F.lit(SAMPLE_BUCKETS)))
+    local = Window.partitionBy("kind", "bucket").orderBy("file_order")
+    firsts = ordered.withColumn("r", F.row_number().over(local)).filter(F.col("r") <= n)
     w = Window.partitionBy("kind").orderBy("file_order")
-    return (issues.join(files.select("file_id", "file_order"), "file_id")
-            .withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
+    return (firsts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
             .select("kind", "rank", "file_id", F.col("n").alias("n_affected")))
 
 
