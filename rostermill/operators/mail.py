@@ -202,3 +202,17 @@ def legacy_ledger_ids(spark, path: str) -> DataFrame:
 def retain_recent_ledger(ledger: DataFrame, n: int = 5000) -> DataFrame:
     """The n most recently seen ledger ids (ties by id)."""
     return ledger.orderBy(F.desc("seen_at"), "message_id").limit(n)
+
+
+# Reference SQL over the input tables (registered as views under their names).
+DROP_SEEN_MESSAGES_SQL = """
+WITH m AS (SELECT mailbox, uid, coalesce(message_id, 'uid:' || CAST(uid AS VARCHAR)) AS identity
+           FROM mail_messages),
+unseen AS (SELECT * FROM m WHERE identity NOT IN (SELECT message_id FROM message_ledger))
+SELECT mailbox, uid, identity FROM unseen u
+WHERE uid = (SELECT min(uid) FROM unseen v WHERE v.identity = u.identity)
+"""
+
+RETAIN_RECENT_LEDGER_SQL = """
+SELECT message_id, seen_at FROM message_ledger ORDER BY seen_at DESC, message_id LIMIT 5000
+"""

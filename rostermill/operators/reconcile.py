@@ -115,3 +115,17 @@ def reconcile_inbox_master(messages: DataFrame, master: DataFrame, ledger: DataF
     return out.select("messages", "attachments", "skipped",
                       (F.col("attachments") - F.col("skipped")).alias("processable"),
                       "matched", "missing", "orphaned", "unprocessed", "master_rows", "distinct_sources")
+
+
+# Reference SQL over the input tables (registered as views under their names).
+COUNT_BY_SOURCE_SQL = """
+SELECT source_file, count(*) AS rows
+FROM roster_master WHERE source_file IS NOT NULL GROUP BY source_file
+"""
+
+FIND_UNPROCESSED_MESSAGES_SQL = """
+SELECT mailbox, uid, message_id, sender, substr(subject, 1, 80) AS subject_80, received_at
+FROM mail_messages m
+WHERE NOT EXISTS (SELECT 1 FROM message_ledger l WHERE l.message_id = m.message_id)
+  AND NOT EXISTS (SELECT 1 FROM message_ledger l WHERE l.message_id = 'uid:' || CAST(m.uid AS VARCHAR))
+"""

@@ -169,3 +169,13 @@ def write_dead_letters(files: DataFrame, path: str) -> None:
     files.write.mode("append").parquet(path)
 
 
+
+
+# Reference SQL over the input tables for the month-end slice of 2026-04-30.
+SLICE_MONTH_END_SQL = """
+SELECT full_name, birth_date, policy_no, coverage_start, coverage_end, insurer, policyholder, clinic,
+       clinic_id, policy_comment, source_file, processed_date, batch_id
+FROM roster_master
+WHERE DATE '2026-04-30' = last_day(DATE '2026-04-30')
+  AND processed_date BETWEEN DATE '2026-04-01' AND DATE '2026-04-30'
+"""
