@@ -19,7 +19,7 @@ from .operators import dedup, detect, discovery, enrich, files, mail, normalize,
 from .operators.layouts import SPLIT
 from .plans import ingest as P
 from .sinks import master as M
-from .sources.tables import MASTER_COLUMNS, RECORD_FIELDS, read_mail, read_table, work_dir
+from .sources.tables import MASTER_COLUMNS, RECORD_FIELDS, materialize, read_mail, read_table, work_dir
 
 # Dates the jobs are run for.
 RUN_DATE = dt.date(2026, 6, 30)
@@ -38,13 +38,21 @@ def _inputs(spark, folder) -> P.Inputs:
     return P.Inputs.from_folder(spark, folder)
 
 
-def _formats(spark, folder) -> DataFrame:
-    t = _inputs(spark, folder)
-    return detect.detect_formats(t.landed_files, t.messages, t.sheet_rows, t.sender_rules, t.content_rules)
+# One folder run per (application, folder): its stages are checkpointed once and
+# every report of the run reads them, as a scheduled run and its reports would.
+_RUNS: dict[tuple[str, str], P.IngestRun] = {}
 
 
 def _folder_run(spark, folder) -> P.IngestRun:
-    return P.IngestRun(_inputs(spark, folder), RUN_DATE, FOLDER_BATCH_ID)
+    key = (spark.sparkContext.applicationId, folder)
+    if key not in _RUNS:
+        _RUNS[key] = P.IngestRun(_inputs(spark, folder), RUN_DATE, FOLDER_BATCH_ID)
+    return _RUNS[key]
+
+
+def _formats(spark, folder) -> DataFrame:
+    """Detected layout of every file with sheet rows."""
+    return _folder_run(spark, folder).formats
 
 
 # -- cleaning ------------------------------------------------------------------
@@ -246,8 +254,16 @@ def extract_coverage_periods(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- normalization ---------------------------------------------------------------
 
+_ALL_RECORDS: dict[tuple[str, str], DataFrame] = {}
+
+
 def _records(spark, folder) -> DataFrame:
-    return normalize.normalize_rosters(read_table(spark, folder, "sheet_rows"), _formats(spark, folder))
+    """Records of every file of a known layout (no skip rules), computed once."""
+    key = (spark.sparkContext.applicationId, folder)
+    if key not in _ALL_RECORDS:
+        _ALL_RECORDS[key] = materialize(normalize.normalize_rosters(
+            read_table(spark, folder, "sheet_rows"), _formats(spark, folder)))
+    return _ALL_RECORDS[key]
 
 
 def normalize_rosters(spark: SparkSession, folder: str) -> DataFrame:
@@ -256,8 +272,8 @@ def normalize_rosters(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalized_layout(spark: SparkSession, folder: str, layout: str) -> DataFrame:
     """Records of the files of one layout."""
-    fmt = _formats(spark, folder).filter(discovery.layout_of("format") == layout)
-    return normalize.normalize_rosters(read_table(spark, folder, "sheet_rows"), fmt).select(*NORMALIZED)
+    fmt = _formats(spark, folder).filter(discovery.layout_of("format") == layout).select("file_id")
+    return _records(spark, folder).join(fmt, "file_id", "left_semi").select(*NORMALIZED)
 
 
 def normalize_reso(spark, folder):
@@ -341,9 +357,7 @@ def pick_policy_comments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _enriched_all(spark, folder) -> DataFrame:
-    t = _inputs(spark, folder)
-    attrs = enrich.file_attributes(t.sheet_rows, t.landed_files, t.messages, t.clinic_rules)
-    return enrich.enrich_records(_records(spark, folder), attrs)
+    return enrich.enrich_records(_records(spark, folder), _folder_run(spark, folder).attributes)
 
 
 def enrich_records(spark: SparkSession, folder: str) -> DataFrame:
