@@ -23,7 +23,7 @@ from .sources.tables import MASTER_COLUMNS, RECORD_FIELDS, materialize, read_mai
 
 # Dates the jobs are run for.
 RUN_DATE = dt.date(2026, 6, 30)
-RUN_TIME = dt.datetime(2026, 6, 30, 23, 59, 59)
+RUN_TIME = dt.datetime(2026, 6, 30, 23, 59, 59, tzinfo=dt.timezone.utc)
 FOLDER_BATCH_ID = 9_000_000_000
 MAILBOX_BATCH_ID = 9_000_000_001
 SLICE_DAY = dt.date(2026, 3, 2)
