@@ -204,7 +204,7 @@ def retain_recent_ledger(ledger: DataFrame, n: int = 5000) -> DataFrame:
     return ledger.orderBy(F.desc("seen_at"), "message_id").limit(n)
 
 
-# Reference SQL over the input tables (registered as views under their names).
+# SQL stating the expected results over the input tables (registered as views under their names).
 DROP_SEEN_MESSAGES_SQL = """
 WITH m AS (SELECT mailbox, uid, coalesce(message_id, 'uid:' || CAST(uid AS VARCHAR)) AS identity
            FROM mail_messages),

@@ -117,7 +117,7 @@ def reconcile_inbox_master(messages: DataFrame, master: DataFrame, ledger: DataF
                       "matched", "missing", "orphaned", "unprocessed", "master_rows", "distinct_sources")
 
 
-# Reference SQL over the input tables (registered as views under their names).
+# SQL stating the expected results over the input tables (registered as views under their names).
 COUNT_BY_SOURCE_SQL = """
 SELECT source_file, count(*) AS rows
 FROM roster_master WHERE source_file IS NOT NULL GROUP BY source_file

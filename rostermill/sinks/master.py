@@ -171,7 +171,7 @@ def write_dead_letters(files: DataFrame, path: str) -> None:
 
 
 
-# Reference SQL over the input tables for the month-end slice of 2026-04-30.
+# SQL stating the expected month-end slice of 2026-04-30 over the input tables.
 SLICE_MONTH_END_SQL = """
 SELECT full_name, birth_date, policy_no, coverage_start, coverage_end, insurer, policyholder, clinic,
        clinic_id, policy_comment, source_file, processed_date, batch_id
