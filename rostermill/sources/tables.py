@@ -48,11 +48,20 @@ def read_mail(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(MAIL_SCHEMA).parquet(f"{folder.rstrip('/')}/mail_messages.parquet")
 
 
+_SIZES: dict[tuple[str, int], int] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = RULE_TABLE_MAX_ROWS) -> DataFrame:
     """Broadcast a rule table only after checking that it is small; otherwise leave it to
-    the planner (AQE still converts to a broadcast at run time when the data is small)."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    the planner (AQE still converts to a broadcast at run time when the data is small).
+
+    The row count of a plan is remembered per application, so a rule table used by
+    several stages is counted once.
+    """
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
+    if key not in _SIZES:
+        _SIZES[key] = df.count()
+    return F.broadcast(df) if _SIZES[key] <= max_rows else df
 
 
 def rules_list(df: DataFrame, rule_set: str) -> DataFrame:
