@@ -101,10 +101,13 @@ def pad_date(c) -> Column:
 
 
 def key_part(c) -> Column:
-    """One dedup-key part: trimmed, inner whitespace collapsed, missing tokens as ''."""
-    s = strip_ws(col_(c))
-    return (F.when(col_(c).isNull() | s.isin(*MISSING_TOKENS), F.lit(""))
-            .otherwise(collapse_ws(s)))
+    """One dedup-key part: trimmed, inner whitespace collapsed, missing tokens as ''.
+
+    Every whitespace run becomes one space first, so a plain space trim then
+    finishes the job with a single regular expression per value.
+    """
+    k = F.trim(collapse_ws(col_(c)))
+    return F.when(k.isNull() | k.isin(*MISSING_TOKENS), F.lit("")).otherwise(k)
 
 
 def name_key(c) -> Column:

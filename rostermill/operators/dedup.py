@@ -20,16 +20,33 @@ KEY_SOURCES = ["full_name", "policy_no", "coverage_start", "coverage_end", "clin
 
 
 def key_columns():
-    """The five normalized key parts of a record or master row."""
-    return [X.name_key("full_name").alias("k_name"),
-            X.key_part("policy_no").alias("k_policy"),
-            X.date_key("coverage_start").alias("k_start"),
-            X.date_key("coverage_end").alias("k_end"),
-            F.upper(X.key_part("clinic")).alias("k_clinic")]
+    """The five normalized key parts as column expressions (for one-off use; jobs over
+    many rows use ``with_record_key``, which computes shared parts once)."""
+    parts = [(X.name_key("full_name"), "k_name"), (X.key_part("policy_no"), "k_policy"),
+             (X.date_key("coverage_start"), "k_start"), (X.date_key("coverage_end"), "k_end"),
+             (F.upper(X.key_part("clinic")), "k_clinic")]
+    return [F.coalesce(e, F.lit("")).alias(name) for e, name in parts]
 
 
 def with_record_key(df: DataFrame) -> DataFrame:
-    return df.select("*", *key_columns())
+    """df plus the five key parts.
+
+    The trimmed values are computed in one projection and padded in the next, so
+    each value's regular expression runs once and the generated code stays small.
+    Each part is never null; saying so (``coalesce``) keeps the planner from adding
+    a not-null filter that would evaluate the key a second time before a join.
+    """
+    trimmed = df.select("*", X.key_part("full_name").alias("_kn"), X.key_part("policy_no").alias("_kp"),
+                        X.key_part("coverage_start").alias("_ks"), X.key_part("coverage_end").alias("_ke"),
+                        X.key_part("clinic").alias("_kc"))
+    keyed = trimmed.select(
+        *df.columns,
+        F.coalesce(F.translate(F.upper("_kn"), "Ё", "Е"), F.lit("")).alias("k_name"),
+        F.coalesce("_kp", F.lit("")).alias("k_policy"),
+        F.coalesce(X.pad_date("_ks"), F.lit("")).alias("k_start"),
+        F.coalesce(X.pad_date("_ke"), F.lit("")).alias("k_end"),
+        F.coalesce(F.upper("_kc"), F.lit("")).alias("k_clinic"))
+    return keyed
 
 
 def load_master_keys(master: DataFrame) -> DataFrame:
@@ -38,7 +55,7 @@ def load_master_keys(master: DataFrame) -> DataFrame:
     missing = [c for c in KEY_SOURCES if c not in master.columns]
     if missing:
         raise ValueError(f"master lacks key columns: {missing}")
-    return master.select(*key_columns()).distinct()
+    return with_record_key(master.select(*KEY_SOURCES)).select(*KEY_COLUMNS).distinct()
 
 
 def known_keys(master: DataFrame, records_keyed: DataFrame) -> DataFrame:
@@ -53,7 +70,7 @@ def known_keys(master: DataFrame, records_keyed: DataFrame) -> DataFrame:
     missing = [c for c in KEY_SOURCES if c not in master.columns]
     if missing:
         raise ValueError(f"master lacks key columns: {missing}")
-    return (master.select(*key_columns())
+    return (with_record_key(master.select(*KEY_SOURCES)).select(*KEY_COLUMNS)
             .join(run_keys, KEY_COLUMNS, "left_semi")
             .distinct())
 

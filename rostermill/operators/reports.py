@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .dedup import KEY_COLUMNS, key_columns, with_record_key
+from .dedup import KEY_COLUMNS, with_record_key
 from .enrich import UNKNOWN_CLINIC
 from .normalize import header_status
 
@@ -26,8 +26,9 @@ def count_by_insurer(new_rows: DataFrame) -> DataFrame:
 
 
 def insurer_month_volume(master: DataFrame) -> DataFrame:
-    keyed = master.select(F.trunc("processed_date", "month").alias("month"), "insurer", "policyholder",
-                          "source_file", F.struct(*key_columns()[:2]).alias("person"))
+    keyed = with_record_key(master).select(F.trunc("processed_date", "month").alias("month"), "insurer",
+                                           "policyholder", "source_file",
+                                           F.struct("k_name", "k_policy").alias("person"))
     return keyed.groupBy("month", "insurer", "policyholder").agg(
         F.count("*").alias("rows"), F.count_distinct("person").alias("people"),
         F.count_distinct("source_file").alias("sources"))

@@ -101,5 +101,9 @@ def materialize(df: DataFrame) -> DataFrame:
     if folder:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(folder)
-        return df.checkpoint(eager=True)
+        # Persist first: writing a checkpoint re-runs the plan unless its rows are cached.
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        out = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return out
     return df.persist(StorageLevel.MEMORY_AND_DISK)
