@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import text as X
-from ..sources.tables import bounded_broadcast
+from ..sources.tables import bounded_broadcast, materialize
 from .layouts import (COMMENT_HEADER_KEYWORDS, FIELDS, MAX_HEADER_SCAN, PREAMBLE_ROWS,
                       STACKED_DEFAULTS, field_specs, header_specs, layout_of)
 
@@ -242,7 +242,7 @@ def stacked_header_rows(sheet_rows: DataFrame, file_layout: DataFrame) -> DataFr
 def resolve_stacked_headers(sheet_rows: DataFrame, file_layout: DataFrame) -> DataFrame:
     """Column roles of each block header; the rightmost cell wins a role and sub-headers
     ``с`` / ``по`` in the next row override start and end."""
-    heads = stacked_header_rows(sheet_rows, file_layout)
+    heads = materialize(stacked_header_rows(sheet_rows, file_layout))
     cells = heads.select("file_id", "header_row", F.posexplode("cells").alias("pos", "cell"))
     h = F.lower(X.strip_ws("cell"))
     dated = h.contains("дата") | h.contains("период")

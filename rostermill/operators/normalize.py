@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import text as X
-from ..sources.tables import RECORD_FIELDS, bounded_broadcast
+from ..sources.tables import RECORD_FIELDS, bounded_broadcast, materialize
 from .discovery import (column_profile, file_layouts, locate_headers, preamble_values,
                         resolve_stacked_headers, sheet0, stacked_header_rows)
 from .layouts import SPLIT, STACKED_DEFAULTS, header_specs
@@ -51,13 +51,13 @@ def tabular_profile(sheet_rows: DataFrame, formats: DataFrame) -> DataFrame:
     indexes, preamble values and the layout's row rules."""
     spark = sheet_rows.sparkSession
     tabular = formats.filter(F.col("format").isNotNull())
-    headers = locate_headers(sheet_rows, tabular).filter(F.col("layout") != "alfa")
+    headers = materialize(locate_headers(sheet_rows, tabular).filter(F.col("layout") != "alfa"))
     cols = column_profile(sheet_rows, headers)
     pre = preamble_values(sheet_rows, file_layouts(tabular))
     specs = bounded_broadcast(header_specs(spark).drop("header_keywords", "row_limit", "row_first"))
-    return (headers.join(specs, ["layout", "variant"])
-            .join(cols, "file_id", "left")
-            .join(pre, "file_id", "left"))
+    return materialize(headers.join(specs, ["layout", "variant"])
+                       .join(cols, "file_id", "left")
+                       .join(pre, "file_id", "left"))
 
 
 def data_rows(sheet_rows: DataFrame, profile: DataFrame) -> DataFrame:
@@ -165,7 +165,7 @@ def block_records(sheet_rows: DataFrame, formats: DataFrame) -> DataFrame:
     block header above it (the first block's roles for rows above the first header)."""
     spark = sheet_rows.sparkSession
     layouts = file_layouts(formats).filter(F.col("layout") == "alfa")
-    roles = resolve_stacked_headers(sheet_rows, layouts)
+    roles = materialize(resolve_stacked_headers(sheet_rows, layouts))
     spec = bounded_broadcast(header_specs(spark).filter(F.col("layout") == "alfa")
                              .select("stop_words", "insurer_label"))
     files = roles.select("file_id", "first_header").distinct()
