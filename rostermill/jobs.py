@@ -475,6 +475,14 @@ def export_period_csv(spark: SparkSession, folder: str) -> DataFrame:
     return M.read_period_csv(spark, out)
 
 
+def export_period_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly extracts of the whole master as workbooks (content left out of the result)."""
+    from .sinks.workbooks import period_workbooks
+    books = period_workbooks(read_table(spark, folder, "roster_master"), read_table(spark, folder, "clinic_rules"),
+                             "month")
+    return books.select("period", "part", "rows", F.length("content").alias("size_bytes"))
+
+
 # -- reconciliation ------------------------------------------------------------------------
 
 def sender_stats(spark: SparkSession, folder: str) -> DataFrame:
