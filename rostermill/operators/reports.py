@@ -163,12 +163,22 @@ def crash_report() -> dict:
     return {"status": "CRASH", "report_due": True}
 
 
+PREVIEW_CHUNK = 4096
+
+
 def preview_files(enriched: DataFrame, n: int = 3) -> DataFrame:
-    """First n records of each file in row order and how many remain."""
-    w = Window.partitionBy("file_id").orderBy("row_idx")
+    """First n records of each file in row order and how many remain.
+
+    A file can be very long, so the first n rows of every chunk of a file are
+    kept in parallel and only those few rows per file are ranked together.
+    """
     counts = enriched.groupBy("file_id").agg(F.count("*").alias("total"))
-    firsts = (enriched.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n))
-    return (firsts.join(counts, "file_id")
+    chunked = enriched.withColumn("_chunk", F.floor(F.col("row_idx") / PREVIEW_CHUNK))
+    local = Window.partitionBy("file_id", "_chunk").orderBy("row_idx")
+    firsts = chunked.withColumn("_r", F.row_number().over(local)).filter(F.col("_r") <= n)
+    w = Window.partitionBy("file_id").orderBy("row_idx")
+    ranked = firsts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
+    return (ranked.join(counts, "file_id")
             .select("file_id", "rank", "full_name", "policy_no", "clinic",
                     F.greatest(F.col("total") - n, F.lit(0)).cast("bigint").alias("remaining")))
 
