@@ -193,7 +193,7 @@ def preamble_candidates(sheet_rows: DataFrame, file_layout: DataFrame) -> DataFr
     c.append(cand("start", gen, F.get(dates, 0), 3, False))
     c.append(cand("end", gen, F.get(dates, 1), 4, False))
 
-    hits = cells.select("file_id", F.explode(F.filter(F.array(*c), lambda s: s.isNotNull())).alias("h"))
+    hits = cells.select("file_id", F.explode(F.array(*c)).alias("h")).filter(F.col("h").isNotNull())
     return hits.select("file_id", "h.field", "h.value", "h.key")
 
 

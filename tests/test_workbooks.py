@@ -48,3 +48,15 @@ def test_unreadable_file_is_an_error_row(spark):
     assert rows["ok"].cells == ["7"] and rows["ok"].error is None
     assert (rows["bad"].sheet_idx, rows["bad"].row_idx, rows["bad"].cells) == (-1, -1, [])
     assert rows["bad"].error
+
+
+def test_folder_scan_reads_top_level_workbooks_only(spark, tmp_path):
+    from rostermill.sinks.workbooks import render_book
+    (tmp_path / "sub").mkdir()
+    (tmp_path / "list.xlsx").write_bytes(render_book(["ФИО"], [["Иванов"]]))
+    (tmp_path / "sub" / "deep.xlsx").write_bytes(render_book(["ФИО"], [["Петров"]]))
+    (tmp_path / "note.txt").write_bytes(b"not a workbook")
+    files = workbooks.read_workbook_folder(spark, str(tmp_path))
+    assert [r.filename for r in files.collect()] == ["list.xlsx"]
+    rows = workbooks.read_sheet_rows(files).orderBy("row_idx").collect()
+    assert [r.cells for r in rows] == [["ФИО"], ["Иванов"]]
