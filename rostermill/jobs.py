@@ -394,27 +394,26 @@ def count_by_insurer(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def file_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.file_outcomes(_folder_run(spark, folder)).select(
-        "file_id", "status", "parsed", "duplicates", "new_records")
+    return _folder_run(spark, folder).outcomes.select("file_id", "status", "parsed", "duplicates", "new_records")
 
 
 def quality_issues(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.quality_issues(_folder_run(spark, folder))
+    run = _folder_run(spark, folder)
+    return reports.quality_issues(run, run.outcomes)
 
 
 def skip_breakdown(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.skip_breakdown(reports.file_outcomes(_folder_run(spark, folder)))
+    return reports.skip_breakdown(_folder_run(spark, folder).outcomes)
 
 
 def sample_issues(spark: SparkSession, folder: str) -> DataFrame:
     run = _folder_run(spark, folder)
-    return reports.sample_issues(reports.quality_issues(run), run.files, 20)
+    return reports.sample_issues(reports.quality_issues(run, run.outcomes), run.files, 20)
 
 
 def run_report(spark: SparkSession, folder: str) -> DataFrame:
     run = _folder_run(spark, folder)
-    outcomes = reports.file_outcomes(run)
-    return reports.run_report(outcomes, reports.quality_issues(run, outcomes), run.formats)
+    return reports.run_report(run.outcomes, reports.quality_issues(run, run.outcomes), run.formats)
 
 
 def preview_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -430,7 +429,7 @@ def resent_people(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_files(spark: SparkSession, folder: str) -> DataFrame:
     run = _folder_run(spark, folder)
-    out = reports.file_outcomes(run).filter(F.col("status").isin("convert_failed", "parse_error"))
+    out = run.outcomes.filter(F.col("status").isin("convert_failed", "parse_error"))
     return out.select("file_id", "filename", "status",
                       F.coalesce("read_error", F.lit("parse error")).alias("reason"))
 

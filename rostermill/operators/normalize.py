@@ -124,8 +124,9 @@ def project(rows: DataFrame) -> DataFrame:
     return out.filter(ok).select(*RECORD_COLUMNS, "row_comment")
 
 
-def tabular_records(sheet_rows: DataFrame, formats: DataFrame) -> DataFrame:
-    return project(selected_rows(data_rows(sheet_rows, tabular_profile(sheet_rows, formats))))
+def tabular_records(sheet_rows: DataFrame, formats: DataFrame, profile: DataFrame | None = None) -> DataFrame:
+    profile = profile if profile is not None else tabular_profile(sheet_rows, formats)
+    return project(selected_rows(data_rows(sheet_rows, profile)))
 
 
 # ---------------------------------------------------------------------------
@@ -198,22 +199,23 @@ def block_records(sheet_rows: DataFrame, formats: DataFrame) -> DataFrame:
         F.when(F.lower(comment).contains(DEDUCTIBLE_WORD), comment).alias("row_comment"))
 
 
-def normalize_rosters(sheet_rows: DataFrame, formats: DataFrame) -> DataFrame:
+def normalize_rosters(sheet_rows: DataFrame, formats: DataFrame, profile: DataFrame | None = None) -> DataFrame:
     """Records of every file of a known layout, one per data row of sheet 0.
 
     ``formats`` is (file_id, format) as layout detection gives it.  The result
     carries the seven record fields plus ``row_comment``, a per-row policy
     comment that only the block layout fills.
     """
-    return tabular_records(sheet_rows, formats).unionByName(block_records(sheet_rows, formats))
+    return tabular_records(sheet_rows, formats, profile).unionByName(block_records(sheet_rows, formats))
 
 
-def header_status(sheet_rows: DataFrame, formats: DataFrame) -> DataFrame:
+def header_status(sheet_rows: DataFrame, formats: DataFrame, profile: DataFrame | None = None) -> DataFrame:
     """Per file of a known layout: whether a header (and name column) was found,
     and whether its layout treats a missing header as an error."""
     spark = sheet_rows.sparkSession
     known = file_layouts(formats)
-    tab = tabular_profile(sheet_rows, formats).select(
+    profile = profile if profile is not None else tabular_profile(sheet_rows, formats)
+    tab = profile.select(
         "file_id", F.when(F.col("name_mode") == SPLIT, F.col("surname_idx"))
         .otherwise(F.col("name_idx")).isNotNull().alias("has_name"))
     blocks = stacked_header_rows(sheet_rows, known).select("file_id").distinct() \

@@ -53,7 +53,7 @@ def file_outcomes(run) -> DataFrame:
     skipped = run.skip_flags.filter("skipped").select("file_id", F.lit(True).alias("rule_skip"))
     twins = run.twin_dropped.withColumn("twin", F.lit(True))
     fmt = run.formats.select("file_id", "stage")
-    heads = header_status(run.rows, run.eligible_formats).select("file_id", "header_found")
+    heads = header_status(run.rows, run.eligible_formats, run.profile).select("file_id", "header_found")
     parsed = run.records.groupBy("file_id").agg(F.count("*").alias("parsed"))
     new = run.new_records.groupBy("file_id").agg(F.count("*").alias("new_records"))
     d = (files.join(skipped, "file_id", "left").join(twins, "file_id", "left")

@@ -110,10 +110,15 @@ class IngestRun:
     def eligible_formats(self) -> DataFrame:
         return self.formats.join(self.eligible.select("file_id"), "file_id", "left_semi")
 
+    @cached_property
+    def profile(self) -> DataFrame:
+        """Header row, column indexes and preamble values of each eligible file."""
+        return normalize.tabular_profile(self.rows, self.eligible_formats)
+
     @cached_property
     def records(self) -> DataFrame:
         """Normalized records of the eligible files, with each row's own comment."""
-        return materialize(normalize.normalize_rosters(self.rows, self.eligible_formats))
+        return materialize(normalize.normalize_rosters(self.rows, self.eligible_formats, self.profile))
 
     @cached_property
     def attributes(self) -> DataFrame:
@@ -135,6 +140,12 @@ class IngestRun:
             self.files.select("file_id", "file_order", "source_file"), "file_id")
         return dedup.keep_first_file(ordered)
 
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        """One status per file of the run with parsed, duplicate and new counts."""
+        from ..operators.reports import file_outcomes
+        return materialize(file_outcomes(self))
+
     @cached_property
     def appended(self) -> DataFrame:
         """The new master rows of this run, in master column order."""
