@@ -58,30 +58,42 @@ def load_master_keys(master: DataFrame) -> DataFrame:
     return with_record_key(master.select(*KEY_SOURCES)).select(*KEY_COLUMNS).distinct()
 
 
-def known_keys(master: DataFrame, records_keyed: DataFrame) -> DataFrame:
+def master_key_rows(master: DataFrame, key_table: DataFrame | None = None) -> DataFrame:
+    """Every master row's key: read from the key table kept beside the master when
+    there is one, else computed from the master's five key columns."""
+    if key_table is not None:
+        return key_table.select(*KEY_COLUMNS)
+    missing = [c for c in KEY_SOURCES if c not in master.columns]
+    if missing:
+        raise ValueError(f"master lacks key columns: {missing}")
+    return with_record_key(master.select(*KEY_SOURCES)).select(*KEY_COLUMNS)
+
+
+def known_keys(master: DataFrame, records_keyed: DataFrame, key_table: DataFrame | None = None) -> DataFrame:
     """Master keys that also occur among the run's records.
 
     The run's distinct keys are far fewer than the master's rows, so the master
-    scan is semi-joined with them first (a broadcast at run time when small) and
+    keys are semi-joined with them first (a broadcast at run time when small) and
     only the hits are de-duplicated; the master itself is never shuffled whole
     when the run is small.
     """
     run_keys = records_keyed.select(*KEY_COLUMNS).distinct()
-    missing = [c for c in KEY_SOURCES if c not in master.columns]
-    if missing:
-        raise ValueError(f"master lacks key columns: {missing}")
-    return (with_record_key(master.select(*KEY_SOURCES)).select(*KEY_COLUMNS)
-            .join(run_keys, KEY_COLUMNS, "left_semi")
-            .distinct())
+    return master_key_rows(master, key_table).join(run_keys, KEY_COLUMNS, "left_semi").distinct()
 
 
-def drop_known_records(records: DataFrame, master: DataFrame) -> DataFrame:
+def drop_known_records(records: DataFrame, master: DataFrame, key_table: DataFrame | None = None) -> DataFrame:
     """Records whose key is not in the master; the whole master history counts."""
     keyed = with_record_key(records)
-    known = known_keys(master, keyed)
+    known = known_keys(master, keyed, key_table)
     return keyed.join(known, KEY_COLUMNS, "left_anti").select(*records.columns)
 
 
+def batch_keys(rows: DataFrame) -> DataFrame:
+    """Distinct keys of one appended batch, to keep in the key table beside the master
+    so later runs compare against short keys instead of re-normalizing history."""
+    return with_record_key(rows).select(*KEY_COLUMNS, "batch_id").distinct()
+
+
 def keep_first_file(records: DataFrame, order_col: str = "file_order") -> DataFrame:
     """Records of the earliest file (by ``order_col``) holding their key; all of that
     file's rows with the key stay."""

@@ -35,6 +35,8 @@ class Inputs:
     content_rules: DataFrame
     filter_rules: DataFrame
     ledger: DataFrame | None = None
+    # Keys of the master kept beside it (see commit_run); None computes them from the master.
+    master_keys: DataFrame | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Inputs":
@@ -131,7 +133,7 @@ class IngestRun:
 
     @cached_property
     def unknown_to_master(self) -> DataFrame:
-        return materialize(dedup.drop_known_records(self.enriched, self.t.master))
+        return materialize(dedup.drop_known_records(self.enriched, self.t.master, self.t.master_keys))
 
     @cached_property
     def new_records(self) -> DataFrame:
@@ -202,16 +204,25 @@ def ingest_mailbox_batch(inputs: Inputs, as_of: dt.datetime, batch_id: int) -> t
 
 
 def commit_run(run: IngestRun, master_path: str, handled: DataFrame | None = None,
-               ledger_path: str | None = None, seen_at: dt.datetime | None = None) -> None:
+               ledger_path: str | None = None, seen_at: dt.datetime | None = None,
+               keys_path: str | None = None) -> None:
     """Write a run: the master append first, the ledger only after it succeeded.
 
     A failure between the two leaves the messages unrecorded, so the next run
     reads them again and the record dedup absorbs the replay.  The merged ledger
     is written to ``ledger_path`` as a new table (the input ledger is not touched).
+    With ``keys_path`` the batch's record keys are kept in a key table beside the
+    master, which later runs read (``Inputs.master_keys``) instead of
+    re-normalizing the whole master history.
     """
     from ..operators.mail import merge_ledger
     from ..sinks.master import append_master
-    append_master(run.appended.drop("batch_id"), master_path, run.batch_id)
+    rows = materialize(run.appended)
+    append_master(rows.drop("batch_id"), master_path, run.batch_id)
+    if keys_path is not None:
+        # The batch's keys, in their own batch partition, so a retry replaces them too.
+        (dedup.batch_keys(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(keys_path))
     if handled is not None and ledger_path is not None:
         seen = seen_at or dt.datetime.combine(run.as_of, dt.time())
         merged = merge_ledger(run.t.ledger, handled, seen)

@@ -35,3 +35,14 @@ def test_each_file_has_one_outcome_and_counts_add_up(spark):
     bad = out.filter(F.col("parsed") != F.col("duplicates") + F.col("new_records")).count()
     assert bad == 0
     assert out.agg(F.sum("new_records")).first()[0] == run.appended.count()
+
+
+def test_key_table_gives_the_same_dedup(spark):
+    base = Inputs.from_folder(spark, folder())
+    keys_path = work_dir(spark, "keys") + "/keys"
+    from rostermill.operators import dedup
+    (dedup.batch_keys(base.master).write.partitionBy("batch_id").parquet(keys_path))
+    with_table = IngestRun(Inputs(**{**base.__dict__, "master_keys": spark.read.parquet(keys_path)}),
+                           dt.date(2026, 6, 30), 1)
+    plain = IngestRun(base, dt.date(2026, 6, 30), 1)
+    assert sorted(with_table.appended.collect()) == sorted(plain.appended.collect())
