@@ -193,13 +193,20 @@ def mailbox_file_ids(inputs: Inputs, as_of: dt.datetime) -> tuple[DataFrame, Dat
     return file_ids, msgs
 
 
-def ingest_mailbox_batch(inputs: Inputs, as_of: dt.datetime, batch_id: int) -> tuple[IngestRun, DataFrame]:
-    """The mailbox run: its ingestion run and the ledger ids it may record once the
-    master append has succeeded (messages without a pending archive)."""
+def mailbox_run(inputs: Inputs, as_of: dt.datetime, batch_id: int) -> tuple[IngestRun, DataFrame, DataFrame]:
+    """The mailbox run, the ledger ids it may record once the master append has
+    succeeded (messages without a pending archive), and its messages with their
+    ``pending`` flag."""
     file_ids, msgs = mailbox_file_ids(inputs, as_of)
     file_ids, msgs = materialize(file_ids), materialize(msgs)
     run = IngestRun(inputs, as_of.date(), batch_id, file_ids=file_ids)
     handled = msgs.filter(~F.col("pending")).select(F.col("identity").alias("message_id"))
+    return run, handled, msgs
+
+
+def ingest_mailbox_batch(inputs: Inputs, as_of: dt.datetime, batch_id: int) -> tuple[IngestRun, DataFrame]:
+    """The mailbox run and the ledger ids it may record after the master append."""
+    run, handled, _ = mailbox_run(inputs, as_of, batch_id)
     return run, handled
 
 
