@@ -90,3 +90,30 @@ def busiest_folder(landed_files: DataFrame) -> DataFrame:
     return (landed_files.filter(F.col("folder_path").isNotNull())
             .groupBy("folder_path").agg(F.count("*").alias("n"))
             .withColumn("r", F.row_number().over(w)).filter(F.col("r") == 1).select("folder_path"))
+
+
+# SQL stating the expected results over the input tables (registered as views under their names).
+FLAG_SKIPPED_FILES_SQL = """
+WITH r AS (SELECT rule_set, value, row_number() OVER () AS pos FROM filter_rules),
+f AS (
+  SELECT l.file_id,
+         coalesce(
+           (SELECT 'name:' || r.value FROM r WHERE r.rule_set = 'skip_name'
+              AND contains(lower(l.filename), lower(r.value)) ORDER BY r.pos LIMIT 1),
+           (SELECT 'ext:' || r.value FROM r WHERE r.rule_set = 'skip_ext'
+              AND ends_with(lower(l.filename), lower(r.value)) ORDER BY r.pos LIMIT 1)) AS reason
+  FROM landed_files l)
+SELECT file_id, reason IS NOT NULL AS skipped, reason FROM f
+"""
+
+PREFER_XLSX_SQL = """
+WITH b AS (
+  SELECT file_id, filename,
+         coalesce(folder_path, concat_ws(':', mailbox, CAST(uid AS VARCHAR))) AS g,
+         regexp_replace(filename, '(?i)\\.(xlsx|xls)$', '') AS stem,
+         ends_with(lower(filename), '.xlsx') AS is_xlsx
+  FROM landed_files WHERE regexp_matches(filename, '(?i)\\.(xlsx|xls)$'))
+SELECT file_id, filename FROM b
+WHERE is_xlsx OR NOT EXISTS (
+  SELECT 1 FROM b b2 WHERE b2.g IS NOT DISTINCT FROM b.g AND b2.stem = b.stem AND b2.is_xlsx)
+"""

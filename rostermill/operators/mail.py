@@ -216,3 +216,25 @@ WHERE uid = (SELECT min(uid) FROM unseen v WHERE v.identity = u.identity)
 RETAIN_RECENT_LEDGER_SQL = """
 SELECT message_id, seen_at FROM message_ledger ORDER BY seen_at DESC, message_id LIMIT 5000
 """
+
+EXPLODE_ATTACHMENTS_SQL = """
+SELECT m.mailbox, m.uid, CAST(i AS INTEGER) AS part_idx, m.parts[i + 1].filename AS filename,
+       m.parts[i + 1].size_bytes AS size_bytes,
+       CASE WHEN regexp_matches(lower(m.parts[i + 1].filename), '\\.(xlsx|xls)$') THEN 'sheet'
+            WHEN ends_with(lower(m.parts[i + 1].filename), '.zip') AND EXISTS (
+                 SELECT 1 FROM filter_rules r WHERE r.rule_set = 'archive_domain'
+                 AND contains(lower(coalesce(m.sender, '')), lower(r.value))) THEN 'archive'
+            ELSE 'ignored' END AS route
+FROM mail_messages m, range(len(m.parts)) AS t(i)
+WHERE m.parts[i + 1].filename IS NOT NULL AND trim(m.parts[i + 1].filename) <> ''
+  AND m.parts[i + 1].size_bytes <= 52428800
+"""
+
+MERGE_LEDGER_SQL = """
+WITH handled AS (SELECT DISTINCT coalesce(message_id, 'uid:' || CAST(uid AS VARCHAR)) AS message_id
+                 FROM mail_messages)
+SELECT message_id, seen_at FROM message_ledger
+UNION ALL
+SELECT message_id, TIMESTAMPTZ '2026-06-30 23:59:59+00' AS seen_at FROM handled
+WHERE message_id NOT IN (SELECT message_id FROM message_ledger)
+"""

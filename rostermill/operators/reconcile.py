@@ -129,3 +129,19 @@ FROM mail_messages m
 WHERE NOT EXISTS (SELECT 1 FROM message_ledger l WHERE l.message_id = m.message_id)
   AND NOT EXISTS (SELECT 1 FROM message_ledger l WHERE l.message_id = 'uid:' || CAST(m.uid AS VARCHAR))
 """
+
+FIND_ORPHAN_SOURCES_SQL = """
+WITH parts AS (SELECT m.parts[i + 1].filename AS filename FROM mail_messages m, range(len(m.parts)) AS t(i)),
+ok AS (
+  SELECT DISTINCT filename FROM parts p
+  WHERE filename IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM filter_rules r WHERE r.rule_set = 'skip_name'
+                    AND contains(lower(p.filename), lower(r.value)))
+    AND NOT EXISTS (SELECT 1 FROM filter_rules r WHERE r.rule_set = 'skip_ext'
+                    AND ends_with(lower(p.filename), lower(r.value)))),
+src AS (SELECT source_file, count(*) AS master_rows FROM roster_master
+        WHERE source_file IS NOT NULL GROUP BY source_file)
+SELECT source_file, master_rows FROM src
+WHERE source_file NOT IN (SELECT filename FROM ok)
+  AND regexp_replace(source_file, '^[0-9]+_', '') NOT IN (SELECT filename FROM ok)
+"""

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from rostermill import jobs
-from rostermill.operators import mail, reconcile
+from rostermill.operators import files, mail, reconcile
 from rostermill.sinks import master
 
 CASES = {
@@ -15,8 +15,13 @@ CASES = {
     "drop_seen_messages": (jobs.drop_seen_messages, mail.DROP_SEEN_MESSAGES_SQL),
     "retain_recent_ledger": (jobs.retain_recent_ledger, mail.RETAIN_RECENT_LEDGER_SQL),
     "slice_month_end": (jobs.slice_month_end, master.SLICE_MONTH_END_SQL),
+    "flag_skipped_files": (jobs.flag_skipped_files, files.FLAG_SKIPPED_FILES_SQL),
+    "prefer_xlsx": (jobs.prefer_xlsx, files.PREFER_XLSX_SQL),
+    "explode_attachments": (jobs.explode_attachments, mail.EXPLODE_ATTACHMENTS_SQL),
+    "merge_ledger": (jobs.merge_ledger, mail.MERGE_LEDGER_SQL),
+    "find_orphan_sources": (jobs.find_orphan_sources, reconcile.FIND_ORPHAN_SOURCES_SQL),
 }
-TABLES = ["roster_master", "mail_messages", "message_ledger"]
+TABLES = ["roster_master", "mail_messages", "message_ledger", "landed_files", "filter_rules"]
 
 
 def norm(v):
@@ -27,7 +32,7 @@ def norm(v):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_matches_sql(spark, name, scale):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     fn, sql = CASES[name]
