@@ -117,3 +117,17 @@ SELECT file_id, filename FROM b
 WHERE is_xlsx OR NOT EXISTS (
   SELECT 1 FROM b b2 WHERE b2.g IS NOT DISTINCT FROM b.g AND b2.stem = b.stem AND b2.is_xlsx)
 """
+
+DESCRIBE_ATTACHMENTS_SQL = """
+WITH b AS (
+  SELECT file_id, uid, size_bytes,
+         regexp_replace(regexp_extract(filename, '([^/\\\\]*)$', 1), '[\\x00-\\x1f<>:"/\\\\|?*]', '_', 'g') AS base
+  FROM landed_files WHERE uid IS NOT NULL),
+e AS (SELECT *, regexp_extract(base, '(\\.[^.]*)$', 1) AS ext FROM b)
+SELECT file_id,
+       CAST(uid AS VARCHAR) || '_' || CASE WHEN length(base) > 200
+            THEN substr(substr(base, 1, length(base) - length(ext)), 1, 200 - length(ext)) || ext
+            ELSE base END AS stored_name,
+       round_even(CAST(size_bytes AS DOUBLE) / 1024, 1) AS size_kib
+FROM e
+"""

@@ -238,3 +238,12 @@ UNION ALL
 SELECT message_id, TIMESTAMPTZ '2026-06-30 23:59:59+00' AS seen_at FROM handled
 WHERE message_id NOT IN (SELECT message_id FROM message_ledger)
 """
+
+STRIP_HTML_SQL = """
+SELECT m.mailbox, m.uid, CAST(i AS INTEGER) AS body_idx,
+       replace(replace(replace(
+         regexp_replace(regexp_replace(m.bodies[i + 1].text, '<br ?/?>', chr(10), 'g'), '<[^>]*>', '', 'g'),
+         '&quot;', '"'), '&amp;', '&'), '&nbsp;', ' ') AS text
+FROM mail_messages m, range(len(m.bodies)) AS t(i)
+WHERE lower(m.bodies[i + 1].content_type) = 'text/html'
+"""

@@ -145,3 +145,22 @@ SELECT source_file, master_rows FROM src
 WHERE source_file NOT IN (SELECT filename FROM ok)
   AND regexp_replace(source_file, '^[0-9]+_', '') NOT IN (SELECT filename FROM ok)
 """
+
+SENDER_STATS_SQL = """
+WITH p AS (SELECT m.mailbox, m.uid, m.parts[i + 1].filename AS filename
+           FROM mail_messages m, range(len(m.parts)) AS t(i)),
+flag AS (
+  SELECT mailbox, uid, count(*) AS n,
+         count(*) FILTER (WHERE
+           EXISTS (SELECT 1 FROM filter_rules r WHERE r.rule_set = 'skip_name'
+                   AND contains(lower(p.filename), lower(r.value)))
+           OR EXISTS (SELECT 1 FROM filter_rules r WHERE r.rule_set = 'skip_ext'
+                   AND ends_with(lower(p.filename), lower(r.value)))) AS s
+  FROM p GROUP BY mailbox, uid),
+msg AS (SELECT mailbox, uid,
+               coalesce(nullif(regexp_extract(sender, '[\\pL\\pN_.-]+@[\\pL\\pN_.-]+', 0), ''), sender) AS address
+        FROM mail_messages)
+SELECT address, count(*) AS messages, coalesce(sum(n), 0) AS attachments,
+       coalesce(sum(n), 0) - coalesce(sum(s), 0) AS processable, coalesce(sum(s), 0) AS skipped
+FROM msg LEFT JOIN flag USING (mailbox, uid) GROUP BY address
+"""

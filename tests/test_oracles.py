@@ -20,6 +20,9 @@ CASES = {
     "explode_attachments": (jobs.explode_attachments, mail.EXPLODE_ATTACHMENTS_SQL),
     "merge_ledger": (jobs.merge_ledger, mail.MERGE_LEDGER_SQL),
     "find_orphan_sources": (jobs.find_orphan_sources, reconcile.FIND_ORPHAN_SOURCES_SQL),
+    "describe_attachments": (jobs.describe_attachments, files.DESCRIBE_ATTACHMENTS_SQL),
+    "strip_html": (jobs.strip_html, mail.STRIP_HTML_SQL),
+    "sender_stats": (jobs.sender_stats, reconcile.SENDER_STATS_SQL),
 }
 TABLES = ["roster_master", "mail_messages", "message_ledger", "landed_files", "filter_rules"]
 
