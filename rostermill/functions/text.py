@@ -197,3 +197,16 @@ def safe_base_name(filename) -> Column:
 def stored_name(filename, uid) -> Column:
     """Name a mail attachment is stored under: ``<uid>_<safe base name>``."""
     return F.concat(col_(uid).cast("string"), F.lit("_"), safe_base_name(filename))
+
+
+# SQL stating the expected escape of every distinct master text value (tables as views by name).
+ESCAPE_FORMULAS_SQL = """
+WITH v AS (SELECT DISTINCT unnest([full_name, birth_date, policy_no, coverage_start, coverage_end, insurer,
+                                   policyholder, clinic, clinic_id, policy_comment, source_file]) AS raw
+           FROM roster_master)
+SELECT raw, CASE WHEN raw IS NULL THEN ''
+                 WHEN regexp_matches(raw, '^[=+@|\\t\\r\\n]')
+                      OR (starts_with(raw, '-') AND NOT regexp_matches(raw, '^-?[0-9]+(\\.[0-9]+)?$'))
+                 THEN '''' || raw ELSE raw END AS escaped
+FROM v
+"""

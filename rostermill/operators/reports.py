@@ -195,3 +195,22 @@ def resent_people(unknown_to_master: DataFrame, files: DataFrame) -> DataFrame:
     return (k.groupBy(ins.alias("insurer"))
             .agg(F.count_distinct(F.when(F.col("nfiles") >= 2, F.struct(*KEY_COLUMNS))).alias("keys"),
                  F.count_if(F.col("file_order") != F.col("first")).alias("dropped_rows")))
+
+
+# SQL stating the expected result over the input tables (registered as views under their names).
+# Whitespace is Java's Unicode white space plus U+001C..U+001F, spelled out for the SQL engine.
+INSURER_MONTH_VOLUME_SQL = """
+WITH k AS (
+  SELECT *,
+         trim(regexp_replace(full_name, '[\\t\\n\\x{0b}\\f\\r\\x{1c}-\\x{1f}\\x{85}\\pZ]+', ' ', 'g')) AS n0,
+         trim(regexp_replace(policy_no, '[\\t\\n\\x{0b}\\f\\r\\x{1c}-\\x{1f}\\x{85}\\pZ]+', ' ', 'g')) AS p0
+  FROM roster_master),
+p AS (
+  SELECT CAST(date_trunc('month', processed_date) AS DATE) AS month, insurer, policyholder, source_file,
+         replace(upper(CASE WHEN n0 IS NULL OR n0 IN ('nan', 'None', 'NaT') THEN '' ELSE n0 END), 'Ё', 'Е') AS k_name,
+         CASE WHEN p0 IS NULL OR p0 IN ('nan', 'None', 'NaT') THEN '' ELSE p0 END AS k_policy
+  FROM k)
+SELECT month, insurer, policyholder, count(*) AS rows, count(DISTINCT (k_name, k_policy)) AS people,
+       count(DISTINCT source_file) AS sources
+FROM p GROUP BY month, insurer, policyholder
+"""

@@ -6,7 +6,8 @@ import duckdb
 import pytest
 
 from rostermill import jobs
-from rostermill.operators import files, mail, reconcile
+from rostermill.functions import text
+from rostermill.operators import files, mail, reconcile, reports
 from rostermill.sinks import master
 
 CASES = {
@@ -23,6 +24,8 @@ CASES = {
     "describe_attachments": (jobs.describe_attachments, files.DESCRIBE_ATTACHMENTS_SQL),
     "strip_html": (jobs.strip_html, mail.STRIP_HTML_SQL),
     "sender_stats": (jobs.sender_stats, reconcile.SENDER_STATS_SQL),
+    "insurer_month_volume": (jobs.insurer_month_volume, reports.INSURER_MONTH_VOLUME_SQL),
+    "escape_formulas": (jobs.escape_formulas, text.ESCAPE_FORMULAS_SQL),
 }
 TABLES = ["roster_master", "mail_messages", "message_ledger", "landed_files", "filter_rules"]
 
