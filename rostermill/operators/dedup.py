@@ -102,3 +102,56 @@ def keep_first_file(records: DataFrame, order_col: str = "file_order") -> DataFr
     return (keyed.join(first, KEY_COLUMNS)
             .filter(F.col(order_col) == F.col("_first"))
             .select(*records.columns))
+
+
+# SQL stating the expected keys (tables registered as views under their names).  Whitespace
+# is Java's Unicode white space plus U+001C..U+001F, spelled out for the SQL engine.
+_KEYED_SQL = """
+WITH t AS (
+  SELECT *,
+    trim(regexp_replace(full_name, '[\\t\\n\\x{0b}\\f\\r\\x{1c}-\\x{1f}\\x{85}\\pZ]+', ' ', 'g')) AS n0,
+    trim(regexp_replace(policy_no, '[\\t\\n\\x{0b}\\f\\r\\x{1c}-\\x{1f}\\x{85}\\pZ]+', ' ', 'g')) AS p0,
+    trim(regexp_replace(coverage_start, '[\\t\\n\\x{0b}\\f\\r\\x{1c}-\\x{1f}\\x{85}\\pZ]+', ' ', 'g')) AS s0,
+    trim(regexp_replace(coverage_end, '[\\t\\n\\x{0b}\\f\\r\\x{1c}-\\x{1f}\\x{85}\\pZ]+', ' ', 'g')) AS e0,
+    trim(regexp_replace(clinic, '[\\t\\n\\x{0b}\\f\\r\\x{1c}-\\x{1f}\\x{85}\\pZ]+', ' ', 'g')) AS c0
+  FROM roster_master),
+u AS (
+  SELECT *,
+    CASE WHEN n0 IS NULL OR n0 IN ('nan', 'None', 'NaT') THEN '' ELSE n0 END AS n1,
+    CASE WHEN p0 IS NULL OR p0 IN ('nan', 'None', 'NaT') THEN '' ELSE p0 END AS p1,
+    CASE WHEN s0 IS NULL OR s0 IN ('nan', 'None', 'NaT') THEN '' ELSE s0 END AS s1,
+    CASE WHEN e0 IS NULL OR e0 IN ('nan', 'None', 'NaT') THEN '' ELSE e0 END AS e1,
+    CASE WHEN c0 IS NULL OR c0 IN ('nan', 'None', 'NaT') THEN '' ELSE c0 END AS c1
+  FROM t),
+d AS (SELECT *, string_split(s1, '.') AS sp, string_split(e1, '.') AS ep FROM u),
+keyed AS (
+  SELECT full_name, policy_no, coverage_start, coverage_end, clinic, batch_id, source_file,
+    replace(upper(n1), 'Ё', 'Е') AS k_name, p1 AS k_policy,
+    CASE WHEN len(sp) = 3 AND regexp_full_match(sp[1], '\\s*[+-]?[0-9]{1,18}\\s*')
+              AND regexp_full_match(sp[2], '\\s*[+-]?[0-9]{1,18}\\s*')
+         THEN printf('%02d', CAST(trim(sp[1]) AS BIGINT)) || '.' || printf('%02d', CAST(trim(sp[2]) AS BIGINT))
+              || '.' || sp[3]
+         ELSE s1 END AS k_start,
+    CASE WHEN len(ep) = 3 AND regexp_full_match(ep[1], '\\s*[+-]?[0-9]{1,18}\\s*')
+              AND regexp_full_match(ep[2], '\\s*[+-]?[0-9]{1,18}\\s*')
+         THEN printf('%02d', CAST(trim(ep[1]) AS BIGINT)) || '.' || printf('%02d', CAST(trim(ep[2]) AS BIGINT))
+              || '.' || ep[3]
+         ELSE e1 END AS k_end,
+    upper(c1) AS k_clinic
+  FROM d)
+"""
+
+WITH_RECORD_KEY_SQL = _KEYED_SQL + """
+SELECT full_name, policy_no, coverage_start, coverage_end, clinic, batch_id, k_name, k_policy, k_start, k_end, k_clinic
+FROM keyed
+"""
+
+MASTER_REPEATED_KEYS_SQL = _KEYED_SQL + """
+SELECT k_name, k_policy, k_start, k_end, k_clinic, count(*) AS rows, count(DISTINCT batch_id) AS batches,
+       count(DISTINCT source_file) AS sources
+FROM keyed GROUP BY k_name, k_policy, k_start, k_end, k_clinic HAVING count(*) > 1
+"""
+
+LOAD_MASTER_KEYS_SQL = _KEYED_SQL + """
+SELECT DISTINCT k_name, k_policy, k_start, k_end, k_clinic FROM keyed
+"""

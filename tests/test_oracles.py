@@ -7,7 +7,7 @@ import pytest
 
 from rostermill import jobs
 from rostermill.functions import text
-from rostermill.operators import files, mail, reconcile, reports
+from rostermill.operators import dedup, files, mail, reconcile, reports
 from rostermill.sinks import master
 
 CASES = {
@@ -26,6 +26,9 @@ CASES = {
     "sender_stats": (jobs.sender_stats, reconcile.SENDER_STATS_SQL),
     "insurer_month_volume": (jobs.insurer_month_volume, reports.INSURER_MONTH_VOLUME_SQL),
     "escape_formulas": (jobs.escape_formulas, text.ESCAPE_FORMULAS_SQL),
+    "with_record_key": (jobs.with_record_key, dedup.WITH_RECORD_KEY_SQL),
+    "master_repeated_keys": (jobs.master_repeated_keys, dedup.MASTER_REPEATED_KEYS_SQL),
+    "load_master_keys": (jobs.load_master_keys, dedup.LOAD_MASTER_KEYS_SQL),
 }
 TABLES = ["roster_master", "mail_messages", "message_ledger", "landed_files", "filter_rules"]
 
