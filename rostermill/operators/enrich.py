@@ -153,3 +153,15 @@ def enrich_records(records: DataFrame, attrs: DataFrame) -> DataFrame:
                     F.coalesce("clinic_id", F.lit("")).alias("clinic_id"),
                     comment.alias("policy_comment")))
 
+
+
+# SQL stating the expected result (tables registered as views under their names).  Whitespace
+# is Java's Unicode white space plus U+001C..U+001F, spelled out for the SQL engine.
+_WS = "[\\t\\n\\x{0b}\\f\\r\\x{1c}-\\x{1f}\\x{85}\\pZ]"
+BACKFILL_CLINIC_IDS_SQL = f"""
+WITH ids AS (SELECT regexp_replace(name, '^{_WS}+|{_WS}+$', '', 'g') AS k, arg_max(id, priority) AS cid
+             FROM clinic_rules GROUP BY 1)
+SELECT m.full_name, m.birth_date, m.policy_no, m.coverage_start, m.coverage_end, m.insurer, m.policyholder,
+       m.clinic, coalesce(ids.cid, '') AS clinic_id, m.policy_comment, m.source_file, m.processed_date, m.batch_id
+FROM roster_master m LEFT JOIN ids ON regexp_replace(m.clinic, '^{_WS}+|{_WS}+$', '', 'g') = ids.k
+"""

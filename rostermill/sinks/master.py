@@ -179,3 +179,22 @@ FROM roster_master
 WHERE DATE '2026-04-30' = last_day(DATE '2026-04-30')
   AND processed_date BETWEEN DATE '2026-04-01' AND DATE '2026-04-30'
 """
+
+_WS = "[\\t\\n\\x{0b}\\f\\r\\x{1c}-\\x{1f}\\x{85}\\pZ]"
+_ESC = ("CASE WHEN {v} IS NULL THEN '' WHEN regexp_matches({v}, '^[=+@|\\t\\r\\n]') OR (starts_with({v}, '-') "
+        "AND NOT regexp_matches({v}, '^-?[0-9]+(\\.[0-9]+)?$')) THEN '''' || {v} ELSE {v} END")
+_EXTRACT_COLS = ["full_name", "birth_date", "policy_no", "coverage_start", "coverage_end", "insurer",
+                 "policyholder", "clinic", "clinic_id", "policy_comment", "source_file", "processed_date"]
+# SQL stating the expected month-end export of 2026-04-30 (tables registered as views by name).
+MONTH_END_EXPORT_SQL = f"""
+WITH ids AS (SELECT regexp_replace(name, '^{_WS}+|{_WS}+$', '', 'g') AS k, arg_max(id, priority) AS cid
+             FROM clinic_rules GROUP BY 1),
+m AS (
+  SELECT r.full_name, r.birth_date, r.policy_no, r.coverage_start, r.coverage_end, r.insurer, r.policyholder,
+         r.clinic, coalesce(ids.cid, '') AS clinic_id, r.policy_comment, r.source_file,
+         strftime(r.processed_date, '%d.%m.%Y') AS processed_date
+  FROM roster_master r LEFT JOIN ids ON regexp_replace(r.clinic, '^{_WS}+|{_WS}+$', '', 'g') = ids.k
+  WHERE DATE '2026-04-30' = last_day(DATE '2026-04-30')
+    AND r.processed_date BETWEEN DATE '2026-04-01' AND DATE '2026-04-30')
+SELECT {", ".join(_ESC.format(v=c) + " AS " + c for c in _EXTRACT_COLS)} FROM m
+"""

@@ -7,7 +7,7 @@ import pytest
 
 from rostermill import jobs
 from rostermill.functions import text
-from rostermill.operators import dedup, files, mail, reconcile, reports
+from rostermill.operators import dedup, enrich, files, mail, reconcile, reports
 from rostermill.sinks import master
 
 CASES = {
@@ -29,8 +29,10 @@ CASES = {
     "with_record_key": (jobs.with_record_key, dedup.WITH_RECORD_KEY_SQL),
     "master_repeated_keys": (jobs.master_repeated_keys, dedup.MASTER_REPEATED_KEYS_SQL),
     "load_master_keys": (jobs.load_master_keys, dedup.LOAD_MASTER_KEYS_SQL),
+    "backfill_clinic_ids": (jobs.backfill_clinic_ids, enrich.BACKFILL_CLINIC_IDS_SQL),
+    "month_end_export": (jobs.month_end_export, master.MONTH_END_EXPORT_SQL),
 }
-TABLES = ["roster_master", "mail_messages", "message_ledger", "landed_files", "filter_rules"]
+TABLES = ["roster_master", "mail_messages", "message_ledger", "landed_files", "filter_rules", "clinic_rules"]
 
 
 def norm(v):
