@@ -210,3 +210,37 @@ SELECT raw, CASE WHEN raw IS NULL THEN ''
                  THEN '''' || raw ELSE raw END AS escaped
 FROM v
 """
+
+_WS_SQL = "[\\t\\n\\x{0b}\\f\\r\\x{1c}-\\x{1f}\\x{85}\\pZ]"
+_SQL_FORMS = [
+    ("timed", "[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}", "%Y-%m-%d %H:%M:%S"),
+    ("timed", "[0-9]{1,2}\\.[0-9]{1,2}\\.[0-9]{4} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}", "%d.%m.%Y %H:%M:%S"),
+    ("timed", "[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}", "%d/%m/%Y %H:%M:%S"),
+    ("s", "[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", "%Y-%m-%d"),
+    ("s", "[0-9]{1,2}\\.[0-9]{1,2}\\.[0-9]{4}", "%d.%m.%Y"),
+    ("s", "[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", "%d/%m/%Y"),
+    ("s", "[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}", "%d-%m-%Y"),
+    ("s", "[0-9]{4}\\.[0-9]{1,2}\\.[0-9]{1,2}", "%Y.%m.%d"),
+]
+# SQL stating the expected normalization of every distinct grid cell (tables as views by name).
+NORMALIZE_DATES_SQL = f"""
+WITH c AS (SELECT DISTINCT unnest(cells) AS raw FROM sheet_rows),
+s AS (SELECT raw, regexp_replace(raw, '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g') AS s FROM c WHERE raw IS NOT NULL),
+t AS (SELECT raw, s, regexp_replace(s, '{_WS_SQL}+', ' ', 'g') AS timed FROM s)
+SELECT raw, CASE WHEN s = '' THEN NULL ELSE coalesce({", ".join(
+    f"CASE WHEN regexp_full_match({src}, '{guard}') THEN strftime(try_strptime({src}, '{fmt}'), '%d.%m.%Y') END"
+    for src, guard, fmt in _SQL_FORMS)}, s) END AS normalized
+FROM t
+"""
+
+# SQL stating the expected padding of every distinct master date text (tables as views by name).
+PAD_DATES_SQL = """
+WITH v AS (SELECT DISTINCT unnest([coverage_start, coverage_end, birth_date]) AS raw FROM roster_master),
+p AS (SELECT raw, string_split(raw, '.') AS sp FROM v WHERE raw IS NOT NULL)
+SELECT raw, CASE WHEN len(sp) = 3 AND regexp_full_match(sp[1], '\\s*[+-]?[0-9]{1,18}\\s*')
+                      AND regexp_full_match(sp[2], '\\s*[+-]?[0-9]{1,18}\\s*')
+                 THEN printf('%02d', CAST(trim(sp[1]) AS BIGINT)) || '.' || printf('%02d', CAST(trim(sp[2]) AS BIGINT))
+                      || '.' || sp[3]
+                 ELSE raw END AS padded
+FROM p
+"""

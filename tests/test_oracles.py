@@ -31,8 +31,10 @@ CASES = {
     "load_master_keys": (jobs.load_master_keys, dedup.LOAD_MASTER_KEYS_SQL),
     "backfill_clinic_ids": (jobs.backfill_clinic_ids, enrich.BACKFILL_CLINIC_IDS_SQL),
     "month_end_export": (jobs.month_end_export, master.MONTH_END_EXPORT_SQL),
+    "normalize_dates": (jobs.normalize_dates, text.NORMALIZE_DATES_SQL),
+    "pad_dates": (jobs.pad_dates, text.PAD_DATES_SQL),
 }
-TABLES = ["roster_master", "mail_messages", "message_ledger", "landed_files", "filter_rules", "clinic_rules"]
+TABLES = ["roster_master", "mail_messages", "message_ledger", "landed_files", "filter_rules", "clinic_rules", "sheet_rows"]
 
 
 def norm(v):
