@@ -244,3 +244,14 @@ SELECT raw, CASE WHEN len(sp) = 3 AND regexp_full_match(sp[1], '\\s*[+-]?[0-9]{1
                  ELSE raw END AS padded
 FROM p
 """
+
+# SQL stating the expected cleaned grid (tables registered as views by name).
+CLEAN_CELLS_SQL = f"""
+SELECT file_id, sheet_idx, row_idx, list_transform(cells, lambda x:
+  CASE WHEN x IS NULL THEN NULL
+       WHEN regexp_replace(x, '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g') = '' THEN NULL
+       WHEN regexp_full_match(regexp_replace(x, '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g'), '[+-]?[0-9]+\\.0+')
+         THEN regexp_extract(regexp_replace(x, '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g'), '^([+-]?[0-9]+)\\.0+$', 1)
+       ELSE regexp_replace(x, '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g') END) AS cells
+FROM sheet_rows
+"""

@@ -91,3 +91,33 @@ def detect_formats_content_only(sheet_rows: DataFrame, content_rules: DataFrame)
     stage = (F.when(F.col("f_content").isNotNull(), "content")
              .when(F.col("f_generic").isNotNull(), "generic").otherwise("unknown"))
     return d.select("file_id", F.coalesce("f_content", "f_generic").alias("format"), stage.alias("stage"))
+
+
+# SQL stating the expected results (tables registered as views under their names).
+ROUTE_BY_SENDER_SQL = """
+WITH m AS (SELECT DISTINCT mailbox, uid, sender FROM mail_messages),
+f AS (SELECT l.file_id,
+             lower(trim(CASE WHEN regexp_matches(m.sender, '<[^>]*>') THEN regexp_extract(m.sender, '<([^>]*)>', 1)
+                             ELSE m.sender END)) AS addr
+      FROM landed_files l LEFT JOIN m ON l.mailbox = m.mailbox AND l.uid = m.uid WHERE l.uid IS NOT NULL),
+r AS (SELECT priority, lower(trim(sender_key)) AS k, format FROM sender_rules)
+SELECT f.file_id,
+       (SELECT r.format FROM r
+        WHERE (contains(r.k, '@') AND f.addr = r.k) OR ends_with(f.addr, '@' || r.k)
+           OR (NOT contains(r.k, '@') AND contains(f.addr, r.k))
+        ORDER BY r.priority LIMIT 1) AS format
+FROM f
+"""
+
+CLASSIFY_BY_CONTENT_SQL = """
+WITH rows AS (
+  SELECT file_id, row_idx, array_to_string(list_filter(cells, lambda x: x IS NOT NULL), ' ') AS t
+  FROM sheet_rows WHERE sheet_idx = 0 AND row_idx < 25 AND len(list_filter(cells, lambda x: x IS NOT NULL)) > 0),
+texts AS (SELECT file_id, lower(string_agg(t, ' ' ORDER BY row_idx)) AS text FROM rows GROUP BY file_id),
+files AS (SELECT DISTINCT file_id FROM sheet_rows WHERE row_idx = 0)
+SELECT files.file_id,
+       (SELECT c.format FROM content_rules c
+        WHERE len(list_filter(c.keywords, lambda k: NOT contains(texts.text, lower(k)))) = 0
+        ORDER BY c.priority LIMIT 1) AS format
+FROM files LEFT JOIN texts USING (file_id)
+"""

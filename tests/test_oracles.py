@@ -7,7 +7,7 @@ import pytest
 
 from rostermill import jobs
 from rostermill.functions import text
-from rostermill.operators import dedup, enrich, files, mail, reconcile, reports
+from rostermill.operators import dedup, detect, enrich, files, mail, reconcile, reports
 from rostermill.sinks import master
 
 CASES = {
@@ -33,8 +33,12 @@ CASES = {
     "month_end_export": (jobs.month_end_export, master.MONTH_END_EXPORT_SQL),
     "normalize_dates": (jobs.normalize_dates, text.NORMALIZE_DATES_SQL),
     "pad_dates": (jobs.pad_dates, text.PAD_DATES_SQL),
+    "clean_cells": (jobs.clean_cells, text.CLEAN_CELLS_SQL),
+    "route_by_sender": (jobs.route_by_sender, detect.ROUTE_BY_SENDER_SQL),
+    "classify_by_content": (jobs.classify_by_content, detect.CLASSIFY_BY_CONTENT_SQL),
 }
-TABLES = ["roster_master", "mail_messages", "message_ledger", "landed_files", "filter_rules", "clinic_rules", "sheet_rows"]
+TABLES = ["roster_master", "mail_messages", "message_ledger", "landed_files", "filter_rules", "clinic_rules", "sheet_rows", "sender_rules",
+          "content_rules"]
 
 
 def norm(v):
