@@ -121,3 +121,41 @@ SELECT files.file_id,
         ORDER BY c.priority LIMIT 1) AS format
 FROM files LEFT JOIN texts USING (file_id)
 """
+
+DETECT_FORMATS_SQL = """
+WITH m AS (SELECT DISTINCT mailbox, uid, sender FROM mail_messages),
+f AS (SELECT l.file_id,
+             lower(trim(CASE WHEN regexp_matches(m.sender, '<[^>]*>') THEN regexp_extract(m.sender, '<([^>]*)>', 1)
+                             ELSE m.sender END)) AS addr
+      FROM landed_files l LEFT JOIN m ON l.mailbox = m.mailbox AND l.uid = m.uid WHERE l.uid IS NOT NULL),
+r AS (SELECT priority, lower(trim(sender_key)) AS k, format FROM sender_rules),
+by_sender AS (
+  SELECT f.file_id,
+         (SELECT r.format FROM r
+          WHERE (contains(r.k, '@') AND f.addr = r.k) OR ends_with(f.addr, '@' || r.k)
+             OR (NOT contains(r.k, '@') AND contains(f.addr, r.k))
+          ORDER BY r.priority LIMIT 1) AS fmt
+  FROM f),
+rows AS (
+  SELECT file_id, row_idx, lower(array_to_string(list_filter(cells, lambda x: x IS NOT NULL), ' ')) AS t
+  FROM sheet_rows WHERE sheet_idx = 0 AND row_idx < 25 AND len(list_filter(cells, lambda x: x IS NOT NULL)) > 0),
+texts AS (SELECT file_id, string_agg(t, ' ' ORDER BY row_idx) AS text FROM rows GROUP BY file_id),
+files AS (SELECT DISTINCT file_id FROM sheet_rows WHERE row_idx = 0),
+by_content AS (
+  SELECT files.file_id,
+         (SELECT c.format FROM content_rules c
+          WHERE len(list_filter(c.keywords, lambda k: NOT contains(texts.text, lower(k)))) = 0
+          ORDER BY c.priority LIMIT 1) AS fmt
+  FROM files LEFT JOIN texts USING (file_id)),
+generic AS (
+  SELECT file_id, arg_min(kind, row_idx) AS fmt FROM (
+    SELECT file_id, row_idx,
+           CASE WHEN contains(t, 'фио') AND contains(t, 'полис') THEN 'generic_fio'
+                WHEN contains(t, 'фамилия') AND contains(t, 'имя') THEN 'generic_fio_split' END AS kind
+    FROM rows WHERE row_idx < 20) WHERE kind IS NOT NULL GROUP BY file_id)
+SELECT files.file_id, coalesce(s.fmt, c.fmt, g.fmt) AS format,
+       CASE WHEN s.fmt IS NOT NULL THEN 'sender' WHEN c.fmt IS NOT NULL THEN 'content'
+            WHEN g.fmt IS NOT NULL THEN 'generic' ELSE 'unknown' END AS stage
+FROM files LEFT JOIN by_sender s USING (file_id) LEFT JOIN by_content c USING (file_id)
+     LEFT JOIN generic g USING (file_id)
+"""

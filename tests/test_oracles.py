@@ -36,6 +36,7 @@ CASES = {
     "clean_cells": (jobs.clean_cells, text.CLEAN_CELLS_SQL),
     "route_by_sender": (jobs.route_by_sender, detect.ROUTE_BY_SENDER_SQL),
     "classify_by_content": (jobs.classify_by_content, detect.CLASSIFY_BY_CONTENT_SQL),
+    "detect_formats": (jobs.detect_formats, detect.DETECT_FORMATS_SQL),
 }
 TABLES = ["roster_master", "mail_messages", "message_ledger", "landed_files", "filter_rules", "clinic_rules", "sheet_rows", "sender_rules",
           "content_rules"]
