@@ -194,9 +194,19 @@ def resolve_columns(spark: SparkSession, folder: str) -> DataFrame:
     return discovery.resolve_columns(rows, headers).select("file_id", "field", F.col("col_idx").cast("int"))
 
 
+_PROFILES: dict[tuple[str, str], DataFrame] = {}
+
+
+def _profile(spark, folder) -> DataFrame:
+    """Per-file profile (header, columns, preamble) of every file of a known layout, computed once."""
+    key = (spark.sparkContext.applicationId, folder)
+    if key not in _PROFILES:
+        _PROFILES[key] = normalize.tabular_profile(read_table(spark, folder, "sheet_rows"), _formats(spark, folder))
+    return _PROFILES[key]
+
+
 def _tabular_rows(spark, folder) -> DataFrame:
-    rows = read_table(spark, folder, "sheet_rows")
-    return normalize.data_rows(rows, normalize.tabular_profile(rows, _formats(spark, folder)))
+    return normalize.data_rows(read_table(spark, folder, "sheet_rows"), _profile(spark, folder))
 
 
 def select_data_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -262,7 +272,7 @@ def _records(spark, folder) -> DataFrame:
     key = (spark.sparkContext.applicationId, folder)
     if key not in _ALL_RECORDS:
         _ALL_RECORDS[key] = materialize(normalize.normalize_rosters(
-            read_table(spark, folder, "sheet_rows"), _formats(spark, folder)))
+            read_table(spark, folder, "sheet_rows"), _formats(spark, folder), _profile(spark, folder)))
     return _ALL_RECORDS[key]
 
 
