@@ -50,11 +50,6 @@ def collapse_ws(c) -> Column:
     return F.regexp_replace(col_(c), _WS_RUN_RE, " ")
 
 
-def blank_to_null(c) -> Column:
-    c = col_(c)
-    return F.when(c != "", c)
-
-
 def clean_cell(c) -> Column:
     """Strip a grid cell, make blanks null and drop the ``.0`` of whole numbers."""
     s = strip_ws(c)

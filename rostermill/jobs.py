@@ -439,9 +439,11 @@ def resent_people(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_files(spark: SparkSession, folder: str) -> DataFrame:
     run = _folder_run(spark, folder)
-    out = run.outcomes.filter(F.col("status").isin("convert_failed", "parse_error"))
-    return out.select("file_id", "filename", "status",
-                      F.coalesce("read_error", F.lit("parse error")).alias("reason"))
+    out = run.outcomes.filter(F.col("status").isin("convert_failed", "parse_error")).select(
+        "file_id", "filename", "status", F.coalesce("read_error", F.lit("parse error")).alias("reason"))
+    table = work_dir(spark, "dead-letters") + "/files"
+    M.write_dead_letters(out, table)
+    return spark.read.parquet(table)
 
 
 # -- master, extracts and volume reports ------------------------------------------------

@@ -83,16 +83,6 @@ def detect_formats(landed_files: DataFrame, messages: DataFrame, sheet_rows: Dat
     return d.select("file_id", fmt.alias("format"), stage.alias("stage"))
 
 
-def detect_formats_content_only(sheet_rows: DataFrame, content_rules: DataFrame) -> DataFrame:
-    """Layout detection for files with no sender (a folder run): content rules, then the generic check."""
-    by_content = classify_by_content(sheet_rows, content_rules).withColumnRenamed("format", "f_content")
-    by_header = generic_header_check(sheet_rows).withColumnRenamed("format", "f_generic")
-    d = by_content.join(by_header, "file_id", "left")
-    stage = (F.when(F.col("f_content").isNotNull(), "content")
-             .when(F.col("f_generic").isNotNull(), "generic").otherwise("unknown"))
-    return d.select("file_id", F.coalesce("f_content", "f_generic").alias("format"), stage.alias("stage"))
-
-
 # SQL stating the expected results (tables registered as views under their names).
 ROUTE_BY_SENDER_SQL = """
 WITH m AS (SELECT DISTINCT mailbox, uid, sender FROM mail_messages),

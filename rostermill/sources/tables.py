@@ -64,11 +64,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int = RULE_TABLE_MAX_ROWS) -> Dat
     return F.broadcast(df) if _SIZES[key] <= max_rows else df
 
 
-def rules_list(df: DataFrame, rule_set: str) -> DataFrame:
-    """Values of one rule set of filter_rules, as a one-column table ``value``."""
-    return df.filter(F.col("rule_set") == rule_set).select("value").distinct()
-
-
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for written tables under the cluster's shared checkpoint folder.
 

@@ -65,3 +65,13 @@ def test_drop_seen_and_merge_ledger(spark):
         [("<m1>", as_of), ("<old>", dt.datetime(2025, 1, 1))]
     again = mail.merge_ledger(merged, handled, dt.datetime(2026, 7, 1))
     assert sorted(again.collect()) == sorted(merged.collect())
+
+
+def test_legacy_ledger_import(spark, tmp_path):
+    path = tmp_path / "processed_ids.json"
+    path.write_text('["<a@x>", "uid:17", "<a@x>"]')   # a made-up legacy id list
+    ids = mail.legacy_ledger_ids(spark, str(path))
+    ledger = spark.createDataFrame([("<a@x>", dt.datetime(2025, 1, 1))], "message_id string, seen_at timestamp")
+    merged = mail.merge_ledger(ledger, ids, dt.datetime(2026, 6, 30))
+    assert sorted((r.message_id, r.seen_at) for r in merged.collect()) == \
+        [("<a@x>", dt.datetime(2025, 1, 1)), ("uid:17", dt.datetime(2026, 6, 30))]
