@@ -68,16 +68,17 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for written tables under the cluster's shared checkpoint folder.
 
     The folder named by ``spark.checkpoint.dir`` is shared by every executor, so
-    jobs that cut lineage or write intermediate tables stay restartable.
+    jobs that cut lineage or write intermediate tables stay restartable.  Without
+    that setting the session's warehouse folder (``spark.sql.warehouse.dir``),
+    also shared storage on a cluster, is used.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_work"
     path = f"{base.rstrip('/')}/rostermill/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" not in local:
+        os.makedirs(local, exist_ok=True)
     return path
 
 
