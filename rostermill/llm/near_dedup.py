@@ -22,7 +22,7 @@ from rostermill.sources.tables import read_table
 PERMUTATIONS = 100
 BAND_ROWS = 5
 # Rounds in which a band's documents are compared with one leader of the band only.
-LEADER_ROUNDS = 3
+LEADER_ROUNDS = 2
 
 
 def mix64(x: np.ndarray) -> np.ndarray:
@@ -123,6 +123,26 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         .select("a", "b")
 
 
+def _able_pairs(these: DataFrame, others: DataFrame, key: str, percent: int) -> DataFrame:
+    """Pairs that meet under a key, lie in different groups, and are close enough in size to be
+    similar: the larger set bounds the union."""
+    close = F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent
+    return these.join(others, key).filter(close & (F.col("label") != F.col("other_label"))) \
+        .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+
+
+def _rare_shingles(docs: DataFrame, percent: int) -> DataFrame:
+    """Of each document the shingles that fewest documents hold, so many that two similar
+    documents must have one of them in common."""
+    each = docs.select("id", "size", "label", F.explode("shingles").alias("shingle"))
+    counted = each.join(each.groupBy("shingle").agg(F.count("*").alias("n")), "shingle")
+    needed = F.floor(F.col("size") * (100 - percent) / 100).cast("int") + 1
+    return counted.groupBy("id", "size", "label") \
+        .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("ranked")) \
+        .select("id", "size", "label", F.explode(F.slice("ranked", F.lit(1), needed)).alias("rare")) \
+        .filter("rare.n > 1").select("id", "size", "label", "rare.shingle")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """One row per document: id, n_shingles and component_id, the smallest id in reach.
@@ -132,8 +152,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     the 40 bands once in millions of cases.
 
     Equal sets are one class from the start, so copies never multiply.  Within a band,
-    documents are first compared with one leader; then all that are still in different
-    components are compared with each other.  Null and blank texts are linked with nothing.
+    documents are first compared with one leader.  Where a band still holds different
+    components, its documents are compared if they share one of their rarest shingles, as
+    any two similar sets must.  Null and blank texts are linked with nothing.
     Rows without an id have no component; rows that repeat an id are one document.
     An empty table gives no rows; other columns are not read.
     """
@@ -152,16 +173,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     groups = stored(held.withColumn("label", F.col("id")), "groups")
     for turn in range(LEADER_ROUNDS + 1):
         placed = members.select("id", "band").join(groups, "id")
-        other = placed.selectExpr("band", "id AS other", "label AS other_label", "size AS other_size")
         if turn < LEADER_ROUNDS:
-            other = other.groupBy("band").agg(F.min_by(
-                F.struct("other", "other_label", "other_size"), F.xxhash64("other_label", F.lit(turn))).alias("leader")) \
-                .select("band", "leader.*")
-        # The larger set bounds the union, so sets of too different sizes cannot be linked.
-        able = F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent
-        each_once = F.lit(True) if turn < LEADER_ROUNDS else F.col("id") < F.col("other")
-        pairs = placed.join(other, "band").filter(able & each_once & (F.col("label") != F.col("other_label"))) \
-            .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+            leader = placed.groupBy("band").agg(F.min_by(
+                F.struct("id", "label", "size"), F.xxhash64("label", F.lit(turn))).alias("leader"))
+            pairs = _able_pairs(placed, leader.selectExpr(
+                "band", "leader.id AS other", "leader.label AS other_label", "leader.size AS other_size"), "band", percent)
+        else:
+            mixed = placed.groupBy("band").agg(F.min("label").alias("a"), F.max("label").alias("b")).filter("a <> b")
+            open_ids = placed.join(mixed, "band", "left_semi").select("id", "size", "label").distinct()
+            tokens = stored(_rare_shingles(open_ids.join(sets, "id"), percent), "rare-shingles")
+            pairs = _able_pairs(tokens, tokens.selectExpr(
+                "shingle", "id AS other", "label AS other_label", "size AS other_size"), "shingle", percent)
         links = _linked(pairs.distinct(), sets, percent)
         merged = components(
             links.join(groups.selectExpr("id AS a", "label AS label_a"), "a")

@@ -71,23 +71,25 @@ def _feature_finder(buckets: np.ndarray):
     return find
 
 
-def fit_logistic(held: np.ndarray, label: np.ndarray, scale: np.ndarray, penalty: float = 2e-4,
-                 steps: int = 300) -> tuple[np.ndarray, float]:
-    """Weights and intercept of a ridge logistic regression over 0/1 features times a scale.
+def fit_logistic(row: np.ndarray, feature: np.ndarray, label: np.ndarray, scale: np.ndarray,
+                 penalty: float = 2e-4, steps: int = 300) -> tuple[np.ndarray, float]:
+    """Weights and intercept of a ridge logistic regression.
 
-    Accelerated gradient descent over all rows; both classes carry their own share.
+    Row ``row[k]`` holds feature ``feature[k]`` with the value ``scale[feature[k]]``; all other
+    values are zero.  Accelerated gradient descent over all rows.
     """
-    rows = held.astype(np.float32) * scale.astype(np.float32)
-    rate = 4.0 / (float(np.mean(np.einsum("ij,ij->i", rows, rows))) + 4 * penalty + 1.0)
-    w = last = np.zeros(rows.shape[1], dtype=np.float32)
-    b = last_b = float(np.log((label.sum() + 1) / (len(label) - label.sum() + 1)))
+    value, rows = scale[feature], len(label)
+    rate = 4.0 / (float((value ** 2).sum()) / rows + 4 * penalty + 1.0)
+    w = last = np.zeros(len(scale))
+    b = last_b = float(np.log((label.sum() + 1) / (rows - label.sum() + 1)))
     for k in range(steps):
         push = k / (k + 3)
         at, at_b = w + push * (w - last), b + push * (b - last_b)
-        error = (1 / (1 + np.exp(-np.clip(rows @ at + at_b, -30, 30))) - label).astype(np.float32)
+        sums = np.bincount(row, weights=(at * scale)[feature], minlength=rows) + at_b
+        error = 1 / (1 + np.exp(-np.clip(sums, -30, 30))) - label
+        slope = np.bincount(feature, weights=error[row], minlength=len(scale)) * scale / rows
         last, last_b = w, b
-        w = at - rate * (error @ rows / len(label) + penalty * at)
-        b = at_b - rate * float(error.mean())
+        w, b = at - rate * (slope + penalty * at), at_b - rate * float(error.mean())
     return w * scale, b
 
 
@@ -131,15 +133,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         find = _feature_finder(buckets)
         for batch in batches:
-            held = np.zeros((len(batch), len(buckets)), dtype=bool)
-            for row, text in zip(held, batch["text"]):
-                row[find(text)] = True
-            yield pd.DataFrame({"held": [r.tobytes() for r in np.packbits(held, axis=1)],
+            yield pd.DataFrame({"held": [find(t).astype("<u2").tobytes() for t in batch["text"]],
                                 "label": batch["label"]})
-    rows = sample.mapInPandas(features, "held binary, label int").toPandas()
-    packed = np.frombuffer(b"".join(rows["held"]), dtype=np.uint8).reshape(len(rows), -1)
-    held = np.unpackbits(packed, axis=1, count=len(buckets))
-    weights, intercept = fit_logistic(held, rows["label"].to_numpy(dtype=np.float32), ratio)
+    rows = sample.mapInPandas(features, "held binary, label int").collect()
+    feature = np.frombuffer(b"".join(r.held for r in rows), dtype="<u2")
+    row = np.repeat(np.arange(len(rows)), [len(r.held) // 2 for r in rows])
+    weights, intercept = fit_logistic(row, feature, np.array([r.label for r in rows], dtype=float), ratio)
     return ToxicityModel(buckets, weights.astype(np.float32), intercept)
 
 
