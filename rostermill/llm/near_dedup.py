@@ -21,8 +21,8 @@ from rostermill.sources.tables import read_table
 
 PERMUTATIONS = 100
 BAND_ROWS = 5
-# Rounds in which a band's documents are compared with one leader of the band only.
-LEADER_ROUNDS = 2
+# Leaders per band with which its documents are compared, round by round.
+LEADERS = (1, 4, 8)
 
 
 def mix64(x: np.ndarray) -> np.ndarray:
@@ -123,24 +123,16 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         .select("a", "b")
 
 
-def _able_pairs(these: DataFrame, others: DataFrame, key: str, percent: int) -> DataFrame:
-    """Pairs that meet under a key, lie in different groups, and are close enough in size to be
-    similar: the larger set bounds the union."""
-    close = F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent
-    return these.join(others, key).filter(close & (F.col("label") != F.col("other_label"))) \
-        .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
-
-
-def _rare_shingles(docs: DataFrame, percent: int) -> DataFrame:
-    """Of each document the shingles that fewest documents hold, so many that two similar
-    documents must have one of them in common."""
-    each = docs.select("id", "size", "label", F.explode("shingles").alias("shingle"))
-    counted = each.join(each.groupBy("shingle").agg(F.count("*").alias("n")), "shingle")
-    needed = F.floor(F.col("size") * (100 - percent) / 100).cast("int") + 1
-    return counted.groupBy("id", "size", "label") \
-        .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("ranked")) \
-        .select("id", "size", "label", F.explode(F.slice("ranked", F.lit(1), needed)).alias("rare")) \
-        .filter("rare.n > 1").select("id", "size", "label", "rare.shingle")
+def _candidates(placed: DataFrame, leaders: int, turn: int, percent: int) -> DataFrame:
+    """Pairs of documents and random leaders of their bands that lie in different groups and are
+    close enough in size to be similar: the larger set bounds the union."""
+    leader = F.array(*[F.min_by(F.struct("id", "label", "size"), F.xxhash64("id", "band", F.lit(100 * turn + k)))
+                       for k in range(leaders)])
+    chosen = placed.groupBy("band").agg(leader.alias("leaders")) \
+        .select("band", F.explode(F.array_distinct("leaders")).alias("other"))
+    close = F.least("size", "other.size") * 100 >= F.greatest("size", "other.size") * percent
+    return placed.join(chosen, "band").filter(close & (F.col("label") != F.col("other.label"))) \
+        .select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -152,10 +144,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     the 40 bands once in millions of cases.
 
     Equal sets are one class from the start, so copies never multiply.  Within a band,
-    documents are first compared with one leader.  Where a band still holds different
-    components, its documents are compared if they share one of their rarest shingles, as
-    any two similar sets must.  Null and blank texts are linked with nothing.
-    Rows without an id have no component; rows that repeat an id are one document.
+    documents are compared with random leaders, not with each other, in rounds; each round
+    looks only at bands that still hold different components, with more leaders.  The work
+    so grows with the number of documents, not with the square of a group; in groups of
+    thousands of near copies, a text that is similar to a single one of them can be missed.
+
+    Null and blank texts are linked with nothing.  Rows without an id have no component; rows that repeat an id are one document.
     An empty table gives no rows; other columns are not read.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -171,20 +165,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     sets = stored(texts.join(held.select("id"), "id", "left_semi").dropDuplicates(["id"])
                   .mapInPandas(_shingle_sets(width), "id long, shingles array<long>"), "shingle-sets")
     groups = stored(held.withColumn("label", F.col("id")), "groups")
-    for turn in range(LEADER_ROUNDS + 1):
+    for turn, leaders in enumerate(LEADERS):
         placed = members.select("id", "band").join(groups, "id")
-        if turn < LEADER_ROUNDS:
-            leader = placed.groupBy("band").agg(F.min_by(
-                F.struct("id", "label", "size"), F.xxhash64("label", F.lit(turn))).alias("leader"))
-            pairs = _able_pairs(placed, leader.selectExpr(
-                "band", "leader.id AS other", "leader.label AS other_label", "leader.size AS other_size"), "band", percent)
-        else:
-            mixed = placed.groupBy("band").agg(F.min("label").alias("a"), F.max("label").alias("b")).filter("a <> b")
-            open_ids = placed.join(mixed, "band", "left_semi").select("id", "size", "label").distinct()
-            tokens = stored(_rare_shingles(open_ids.join(sets, "id"), percent), "rare-shingles")
-            pairs = _able_pairs(tokens, tokens.selectExpr(
-                "shingle", "id AS other", "label AS other_label", "size AS other_size"), "shingle", percent)
-        links = _linked(pairs.distinct(), sets, percent)
+        if turn:
+            mixed = placed.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+            placed = placed.join(mixed.filter("low <> high").select("band"), "band")
+        links = _linked(_candidates(placed, leaders, turn, percent), sets, percent)
         merged = components(
             links.join(groups.selectExpr("id AS a", "label AS label_a"), "a")
             .join(groups.selectExpr("id AS b", "label AS label_b"), "b")

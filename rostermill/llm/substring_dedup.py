@@ -54,7 +54,10 @@ class WordIndex:
     """An FM-index over a sequence of small integers, with ranks from a wavelet matrix."""
 
     def __init__(self, symbols: np.ndarray, depth: int) -> None:
-        """Sort suffixes by their first ``depth`` symbols, enough for patterns of that length."""
+        """Sort suffixes by their first ``depth`` symbols, enough for patterns of that length.
+
+        The last symbol must be 0, which no pattern holds.
+        """
         order, span = symbols.astype(np.int64), 1
         while span < depth:
             later = np.zeros_like(order)
