@@ -86,10 +86,14 @@ def pad_date(c) -> Column:
     """Pad day and month of a three-part dotted date to two digits, with no calendar check."""
     c = col_(c)
     parts = F.split(c, r"\.", -1)
-    num = r"^\s*[+-]?[0-9]{1,18}\s*$"
+    num = r"^\s*[+-]?[0-9]+\s*$"
 
     def two(p):
-        return F.format_string("%02d", F.trim(p).cast("bigint"))
+        # The digits themselves are padded, so no length is too long; a sign stays in front.
+        sign = F.when(F.trim(p).startswith("-"), "-").otherwise("")
+        digits = F.regexp_replace(p, r"^\s*[+-]?0*([0-9]+)\s*$", "$1")
+        width = F.when(sign == "-", 1).otherwise(2)
+        return F.concat(sign, F.when(F.length(digits) < width, F.concat(F.lit("0"), digits)).otherwise(digits))
 
     ok = (F.size(parts) == 3) & parts[0].rlike(num) & parts[1].rlike(num)
     return F.when(ok, F.concat_ws(".", two(parts[0]), two(parts[1]), parts[2])).otherwise(c)

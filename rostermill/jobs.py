@@ -38,16 +38,9 @@ def _inputs(spark, folder) -> P.Inputs:
     return P.Inputs.from_folder(spark, folder)
 
 
-# One folder run per (application, folder): its stages are checkpointed once and
-# every report of the run reads them, as a scheduled run and its reports would.
-_RUNS: dict[tuple[str, str], P.IngestRun] = {}
-
-
 def _folder_run(spark, folder) -> P.IngestRun:
-    key = (spark.sparkContext.applicationId, folder)
-    if key not in _RUNS:
-        _RUNS[key] = P.IngestRun(_inputs(spark, folder), RUN_DATE, FOLDER_BATCH_ID)
-    return _RUNS[key]
+    """A run over what the folder holds now; its reports share its stages."""
+    return P.IngestRun(_inputs(spark, folder), RUN_DATE, FOLDER_BATCH_ID)
 
 
 def _formats(spark, folder) -> DataFrame:
@@ -194,15 +187,9 @@ def resolve_columns(spark: SparkSession, folder: str) -> DataFrame:
     return discovery.resolve_columns(rows, headers).select("file_id", "field", F.col("col_idx").cast("int"))
 
 
-_PROFILES: dict[tuple[str, str], DataFrame] = {}
-
-
 def _profile(spark, folder) -> DataFrame:
-    """Per-file profile (header, columns, preamble) of every file of a known layout, computed once."""
-    key = (spark.sparkContext.applicationId, folder)
-    if key not in _PROFILES:
-        _PROFILES[key] = normalize.tabular_profile(read_table(spark, folder, "sheet_rows"), _formats(spark, folder))
-    return _PROFILES[key]
+    """Per-file profile (header, columns, preamble) of every file of a known layout, as landed now."""
+    return normalize.tabular_profile(read_table(spark, folder, "sheet_rows"), _formats(spark, folder))
 
 
 def _tabular_rows(spark, folder) -> DataFrame:
@@ -264,16 +251,10 @@ def extract_coverage_periods(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- normalization ---------------------------------------------------------------
 
-_ALL_RECORDS: dict[tuple[str, str], DataFrame] = {}
-
-
 def _records(spark, folder) -> DataFrame:
-    """Records of every file of a known layout (no skip rules), computed once."""
-    key = (spark.sparkContext.applicationId, folder)
-    if key not in _ALL_RECORDS:
-        _ALL_RECORDS[key] = materialize(normalize.normalize_rosters(
-            read_table(spark, folder, "sheet_rows"), _formats(spark, folder), _profile(spark, folder)))
-    return _ALL_RECORDS[key]
+    """Records of every file of a known layout (no skip rules)."""
+    rows, formats = read_table(spark, folder, "sheet_rows"), _formats(spark, folder)
+    return materialize(normalize.normalize_rosters(rows, formats, normalize.tabular_profile(rows, formats)))
 
 
 def normalize_rosters(spark: SparkSession, folder: str) -> DataFrame:
@@ -396,7 +377,8 @@ def union_with_lineage(spark: SparkSession, folder: str) -> DataFrame:
 # -- runs and their reports -----------------------------------------------------------
 
 def ingest_folder_batch(spark: SparkSession, folder: str) -> DataFrame:
-    return _folder_run(spark, folder).appended
+    """A committed folder run: its new master rows, read back from the master written."""
+    return P.commit_with_reports(_folder_run(spark, folder), work_dir(spark, "folder-run"))
 
 
 def count_by_insurer(spark: SparkSession, folder: str) -> DataFrame:
@@ -469,20 +451,27 @@ def slice_month_end(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rebuild_day_extract(spark: SparkSession, folder: str) -> DataFrame:
-    return M.rebuild_day_extract(read_table(spark, folder, "roster_master"),
-                                 read_table(spark, folder, "clinic_rules"), SLICE_DAY)
+    """The day's rows; its extract file and its counts are written anew."""
+    master, clinics = read_table(spark, folder, "roster_master"), read_table(spark, folder, "clinic_rules")
+    out, day = work_dir(spark, "day-extract"), M.slice_day(master, SLICE_DAY)
+    M.write_period_csv(day, clinics, f"{out}/extracts", "day")
+    M.day_counts(day).write.mode("overwrite").json(f"{out}/counts")
+    return M.rebuild_day_extract(master, clinics, SLICE_DAY)
 
 
 def month_end_export(spark: SparkSession, folder: str) -> DataFrame:
-    return M.month_end_export(read_table(spark, folder, "roster_master"),
-                              read_table(spark, folder, "clinic_rules"), MONTH_END)
+    """The month's extract, written as CSV on the month's last day and read back."""
+    master, out = read_table(spark, folder, "roster_master"), work_dir(spark, "month-extract")
+    M.write_period_csv(M.slice_month_end(master, MONTH_END), read_table(spark, folder, "clinic_rules"), out, "month")
+    return M.read_period_csv(spark, out).drop("period")
 
 
 def export_period_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily extracts of the whole master, written and read back."""
+    """Daily extracts of the whole master, written and read back, beside a mirror of the master."""
     out = work_dir(spark, "extracts")
-    M.write_period_csv(read_table(spark, folder, "roster_master"), read_table(spark, folder, "clinic_rules"),
-                       out, "day")
+    master, clinics = read_table(spark, folder, "roster_master"), read_table(spark, folder, "clinic_rules")
+    M.write_period_csv(master, clinics, out, "day")
+    M.write_mirror_csv(master, work_dir(spark, "mirror") + "/master")
     return M.read_period_csv(spark, out)
 
 
@@ -532,5 +521,6 @@ def retry_pending_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_mailbox_batch(spark: SparkSession, folder: str) -> DataFrame:
-    run, _ = P.ingest_mailbox_batch(_inputs(spark, folder), RUN_TIME, MAILBOX_BATCH_ID)
-    return run.appended
+    """A committed mailbox run: its new master rows, read back; the ledger is written last."""
+    run, handled = P.ingest_mailbox_batch(_inputs(spark, folder), RUN_TIME, MAILBOX_BATCH_ID)
+    return P.commit_with_reports(run, work_dir(spark, "mailbox-run"), handled, RUN_TIME)

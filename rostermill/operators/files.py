@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import text as X
@@ -86,10 +86,9 @@ def scan_workbook_files(landed_files: DataFrame, folder: str) -> DataFrame:
 
 def busiest_folder(landed_files: DataFrame) -> DataFrame:
     """The folder holding the most landed files (ties: the smallest path), as one row."""
-    w = Window.orderBy(F.desc("n"), "folder_path")
     return (landed_files.filter(F.col("folder_path").isNotNull())
             .groupBy("folder_path").agg(F.count("*").alias("n"))
-            .withColumn("r", F.row_number().over(w)).filter(F.col("r") == 1).select("folder_path"))
+            .orderBy(F.desc("n"), "folder_path").limit(1).select("folder_path"))
 
 
 # SQL stating the expected results over the input tables (registered as views under their names).

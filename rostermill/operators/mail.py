@@ -20,8 +20,6 @@ PERIOD_PHRASE = "в период с"
 PERIOD_RE = r"(?U)в период с\s+([0-9]{2}\.[0-9]{2}\.[0-9]{4})\s+по\s+([0-9]{2}\.[0-9]{2}\.[0-9]{4})"
 # A password line of a notice: 4 to 30 printable ASCII characters, no space.
 PASSWORD_LINE_RE = r"^[\x21-\x7e]{4,30}$"
-ZIP_TOKEN_RE = r"(?U)\.zip[:\s]*([^\s<]+)"
-LABEL_TOKEN_RE = r"(?U)[Пп]ароль[:\s]+([^\s<]+)"
 # Words that show a "password" token is prose ("will follow", "from").
 NOT_A_PASSWORD = ["поступит", "от"]
 
@@ -105,9 +103,17 @@ def extract_monthly_passwords(messages: DataFrame, filter_rules: DataFrame) -> D
             .select("mailbox", "uid", "p.password", "p.valid_from", "p.valid_to"))
 
 
+def word_after(text, marker: str, skipped: str = ""):
+    """The first word behind the first ``marker``, after any blanks and ``skipped`` characters."""
+    behind = F.get(F.split(text, marker, 2), F.lit(1))
+    words = F.split(F.regexp_replace(F.coalesce(behind, F.lit("")), rf"(?U)^[\s{skipped}]+", ""), r"(?U)\s+", 2)
+    return words[0]
+
+
 def message_password_of(text):
-    zip_token = F.regexp_extract(text, ZIP_TOKEN_RE, 1)
-    label_token = F.regexp_extract(text, LABEL_TOKEN_RE, 1)
+    """A word behind an archive's name, else one behind the label "password"."""
+    zip_token = word_after(text, r"\.zip", ":")
+    label_token = word_after(text, "[Пп]ароль", ":")
     label_ok = (F.length(label_token) >= 3) & ~X.contains_any_literal(F.lower(label_token), NOT_A_PASSWORD)
     return F.when(F.length(zip_token) >= 4, zip_token).when(label_ok, label_token)
 

@@ -80,9 +80,8 @@ def quality_issues(run, outcomes: DataFrame | None = None) -> DataFrame:
                 .groupBy("file_id")
                 .agg(F.count("*").alias("n"), F.array_sort(F.collect_list("full_name")).alias("names"))
                 .withColumn("kind", F.lit("no_dates")))
-    # Clinic and comment are looked up only for files that produced records.
-    read_files = outcomes.filter(F.col("parsed") > 0).select("file_id")
-    attrs = run.attributes.join(read_files, "file_id", "left_semi")
+    # Every file that is read has a clinic to find, whether or not it gave records.
+    attrs = run.attributes.join(run.eligible.select("file_id"), "file_id", "left_semi")
     empty = F.array().cast("array<string>")
     unmatched = attrs.filter(F.col("clinic") == UNKNOWN_CLINIC).select(
         "file_id", F.lit("unmatched_clinic").alias("kind"))

@@ -234,3 +234,29 @@ def commit_run(run: IngestRun, master_path: str, handled: DataFrame | None = Non
         seen = seen_at or dt.datetime.combine(run.as_of, dt.time())
         merged = merge_ledger(run.t.ledger, handled, seen)
         merged.write.mode("overwrite").parquet(ledger_path)
+
+
+def commit_with_reports(run: IngestRun, folder: str, handled: DataFrame | None = None,
+                        seen_at: dt.datetime | None = None) -> DataFrame:
+    """Commit a run with everything that goes with it, and return its master rows read back.
+
+    Under ``folder`` come, in this order: master, outcomes, issues, dead_letters and
+    extracts of the run's day, and last the ledger with the ``handled`` messages.  A failure on the
+    way leaves the ledger as it was, so the next run reads the same mail again; each
+    part replaces that of an earlier attempt.  For a dry run read ``run.appended`` instead.
+    """
+    from ..operators.mail import merge_ledger
+    from ..operators.reports import quality_issues
+    from ..sinks import master as M
+    commit_run(run, f"{folder}/master")
+    outcomes = run.outcomes
+    outcomes.write.mode("overwrite").parquet(f"{folder}/outcomes")
+    quality_issues(run, outcomes).write.mode("overwrite").parquet(f"{folder}/issues")
+    M.write_dead_letters(outcomes.filter(F.col("status").isin("convert_failed", "parse_error"))
+                         .select("file_id", "filename", "status", "read_error"), f"{folder}/dead_letters")
+    written = M.read_master(outcomes.sparkSession, f"{folder}/master")
+    M.write_period_csv(M.slice_day(written, run.as_of), run.t.clinic_rules, f"{folder}/extracts", "day")
+    if handled is not None:
+        merge_ledger(run.t.ledger, handled, seen_at or dt.datetime.combine(run.as_of, dt.time())) \
+            .write.mode("overwrite").parquet(f"{folder}/ledger")
+    return written.filter(F.col("batch_id") == run.batch_id)

@@ -63,6 +63,11 @@ def month_end_export(master: DataFrame, clinic_rules: DataFrame, as_of: dt.date)
     return extract_rows(slice_month_end(master, as_of), clinic_rules, escape=True)
 
 
+def day_counts(rows: DataFrame) -> DataFrame:
+    """Rows and distinct source files of a day's extract."""
+    return rows.agg(F.count("*").alias("rows"), F.count_distinct("source_file").alias("source_files"))
+
+
 def period_name(kind: str):
     if kind == "day":
         return F.concat(F.lit("records_"), F.date_format("processed_date", "yyyy-MM-dd"))
@@ -75,6 +80,18 @@ CSV_OPTIONS = dict(sep=";", lineSep="\r\n", quote='"', escape='"', emptyValue=""
                    ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, encoding="UTF-8")
 
 
+def labelled_columns(columns: list[str]) -> list:
+    """Export columns as escaped text under their labels; the first label carries the byte-order mark."""
+    labels = dict(zip(EXTRACT_COLUMNS, EXTRACT_LABELS))
+    texts = [F.date_format(c, "dd.MM.yyyy") if c == "processed_date" else F.col(c) for c in columns]
+    return [X.escape_formula(v).alias(BOM * (i == 0) + labels[c]) for i, (c, v) in enumerate(zip(columns, texts))]
+
+
+def write_mirror_csv(master: DataFrame, folder: str) -> None:
+    """The whole master as CSV files without the clinic id, one per task, each with its header."""
+    master.select(*labelled_columns(MIRROR_COLUMNS)).write.mode("overwrite").options(**CSV_OPTIONS).csv(folder)
+
+
 def write_period_csv(master: DataFrame, clinic_rules: DataFrame, folder: str, kind: str,
                      columns: list[str] | None = None) -> None:
     """Write one semicolon CSV file per period under ``folder``.
@@ -87,11 +104,7 @@ def write_period_csv(master: DataFrame, clinic_rules: DataFrame, folder: str, ki
     """
     columns = columns or EXTRACT_COLUMNS
     data = with_clinic_id(master, clinic_rules).withColumn("period", period_name(kind))
-    out_cols = []
-    for i, c in enumerate(columns):
-        v = F.date_format(c, "dd.MM.yyyy") if c == "processed_date" else F.col(c)
-        out_cols.append(X.escape_formula(v).alias((BOM + c) if i == 0 else c))
-    (data.select("period", *out_cols).repartition("period")
+    (data.select("period", *labelled_columns(columns)).repartition("period")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("period").options(**CSV_OPTIONS).csv(folder))
 
@@ -115,7 +128,9 @@ def append_master(records: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_master(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*MASTER_COLUMNS)
+    types = {"processed_date": "date", "batch_id": "bigint"}
+    schema = ", ".join(f"{c} {types.get(c, 'string')}" for c in MASTER_COLUMNS)
+    return spark.read.schema(schema).parquet(path).select(*MASTER_COLUMNS)
 
 
 # Column layouts of older masters and extracts, by column count.
@@ -165,8 +180,8 @@ def upgrade_legacy_tables(tables: dict[str, DataFrame]) -> tuple[DataFrame | Non
 
 
 def write_dead_letters(files: DataFrame, path: str) -> None:
-    """Append failed files (with their bytes when present) to the dead-letter table."""
-    files.write.mode("append").parquet(path)
+    """Write a run's failed files (with their bytes when present); a retried run replaces its own."""
+    files.write.mode("overwrite").parquet(path)
 
 
 

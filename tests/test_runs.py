@@ -46,3 +46,25 @@ def test_key_table_gives_the_same_dedup(spark):
                            dt.date(2026, 6, 30), 1)
     plain = IngestRun(base, dt.date(2026, 6, 30), 1)
     assert sorted(with_table.appended.collect()) == sorted(plain.appended.collect())
+
+
+def test_failed_master_write_leaves_the_ledger_alone(spark, monkeypatch):
+    import pytest
+
+    from rostermill.plans.ingest import commit_with_reports, ingest_mailbox_batch
+    from rostermill.sinks import master
+    run, handled = ingest_mailbox_batch(Inputs.from_folder(spark, folder()),
+                                        dt.datetime(2026, 6, 30, 23, 59, 59, tzinfo=dt.timezone.utc), 7)
+    out = work_dir(spark, "commit")
+    with monkeypatch.context() as patch:
+        patch.setattr(master, "append_master", lambda *_: (_ for _ in ()).throw(OSError("disk full")))
+        with pytest.raises(OSError):
+            commit_with_reports(run, out, handled)
+    local = out.removeprefix("file:")
+    assert not os.path.exists(f"{local}/ledger")
+    rows = commit_with_reports(run, out, handled)
+    assert sorted(map(str, rows.collect())) == sorted(map(str, run.appended.collect()))
+    assert {"master", "outcomes", "issues", "dead_letters", "extracts", "ledger"} <= set(os.listdir(local))
+    before = {r.message_id for r in run.t.ledger.collect()}
+    after = {r.message_id for r in spark.read.parquet(f"{out}/ledger").collect()}
+    assert after == before | {r.message_id for r in handled.collect()}
