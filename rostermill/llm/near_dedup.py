@@ -21,8 +21,8 @@ from rostermill.sources.tables import read_table
 
 PERMUTATIONS = 100
 BAND_ROWS = 5
-# Leaders per band with which its documents are compared, round by round.
-LEADERS = (1, 4, 8)
+# Slots in which the shingles of undecided documents are counted, to tell rare from frequent.
+COUNT_SLOTS = 1 << 20
 
 
 def mix64(x: np.ndarray) -> np.ndarray:
@@ -123,18 +123,74 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         .select("a", "b")
 
 
-def _candidates(placed: DataFrame, leaders: int, turn: int, percent: int) -> DataFrame:
-    """Pairs of documents and random leaders of their bands that lie in different groups and are
+def _with_leader(placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a document and a random leader of its band that lie in different groups and are
     close enough in size to be similar: the larger set bounds the union."""
-    leader = F.array(*[F.min_by(F.struct("id", "label", "size"), F.xxhash64("id", "band", F.lit(100 * turn + k)))
-                       for k in range(leaders)])
-    chosen = placed.groupBy("band").agg(leader.alias("leaders")) \
-        .select("band", F.explode(F.array_distinct("leaders")).alias("other"))
+    leaders = placed.groupBy("band").agg(
+        F.min_by(F.struct("id", "label", "size"), F.xxhash64("id", "band")).alias("other"))
     close = F.least("size", "other.size") * 100 >= F.greatest("size", "other.size") * percent
-    return placed.join(chosen, "band").filter(close & (F.col("label") != F.col("other.label"))) \
+    return placed.join(leaders, "band").filter(close & (F.col("label") != F.col("other.label"))) \
         .select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b")).distinct()
 
 
+def _rarest_shingles(slots: np.ndarray, percent: int):
+    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), 500):
+                part = batch[start:start + 500]
+                rarest = []
+                for own in map(np.asarray, part["shingles"]):
+                    order = np.lexsort((own, slots[own % COUNT_SLOTS]))
+                    rarest.append(own[order[:len(own) * (100 - percent) // 100 + 1]])
+                taken = [len(r) for r in rarest]
+                yield pd.DataFrame({
+                    "id": np.repeat(part["id"].to_numpy(), taken), "label": np.repeat(part["label"].to_numpy(), taken),
+                    "size": np.repeat(part["shingles"].map(len).to_numpy(), taken),
+                    "place": np.concatenate([np.arange(n) for n in taken]), "shingle": np.concatenate(rarest)})
+    return pick
+
+
+def _sharing_rare(undecided: DataFrame, percent: int) -> DataFrame:
+    """All pairs of different groups that can still be similar: with all sets sorted alike, rare
+    shingles first, similar ones share a shingle near their start, early enough for what follows
+    to make up the overlap.
+
+    ``undecided`` has id, label and shingles.  Any common order is exact; the counts, held in
+    a table of fixed size, only make it selective.
+    """
+    counts = undecided.select(F.explode("shingles").alias("shingle")) \
+        .groupBy(F.pmod("shingle", F.lit(COUNT_SLOTS)).alias("slot")).count().toPandas()
+    slots = np.zeros(COUNT_SLOTS, dtype=np.int64)
+    slots[counts["slot"]] = counts["count"]
+    rare = stored(undecided.mapInPandas(_rarest_shingles(slots, percent),
+                                        "id long, label long, size long, place long, shingle long"), "rare-shingles")
+    across = rare.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")) \
+        .filter("low <> high").select("shingle")
+    rare = rare.join(across, "shingle")
+    overlap = F.least(F.expr("x.size - x.place"), F.expr("y.size - y.place"))
+    return rare.alias("x").join(rare.alias("y"), "shingle") \
+        .filter((F.col("x.label") < F.col("y.label"))
+                & (overlap * (100 + percent) >= (F.col("x.size") + F.col("y.size")) * percent)) \
+        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups after joining those that a link connects."""
+    joined = components(
+        links.join(groups.selectExpr("id AS a", "label AS label_a"), "a")
+        .join(groups.selectExpr("id AS b", "label AS label_b"), "b")
+        .select(F.col("label_a").alias("a"), F.col("label_b").alias("b")))
+    return stored(groups.join(joined.selectExpr("node AS label", "label AS merged"), "label", "left")
+                  .select("id", "size", F.coalesce("merged", "label").alias("label")), "groups")
+
+
+def _mixed(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Documents in the bands that still hold several groups."""
+    placed = members.select("id", "band").join(groups, "id")
+    mixed = placed.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    return placed.join(mixed.filter("low <> high").select("band"), "band")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """One row per document: id, n_shingles and component_id, the smallest id in reach.
@@ -143,11 +199,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     ``percent`` percent of their union in common.  At that similarity a pair shares none of
     the 40 bands once in millions of cases.
 
-    Equal sets are one class from the start, so copies never multiply.  Within a band,
-    documents are compared with random leaders, not with each other, in rounds; each round
-    looks only at bands that still hold different components, with more leaders.  The work
-    so grows with the number of documents, not with the square of a group; in groups of
-    thousands of near copies, a text that is similar to a single one of them can be missed.
+    Equal sets are one class from the start, so copies never multiply.  Documents are first
+    compared with one leader of their fullest band, then with one of each band that still holds
+    several groups; this joins large groups at a cost that grows with the number of documents.
+    What then still shares a band across groups is compared wherever two sets share a rare
+    shingle, which loses no link.
 
     Null and blank texts are linked with nothing.  Rows without an id have no component; rows that repeat an id are one document.
     An empty table gives no rows; other columns are not read.
@@ -159,24 +215,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
                      .agg(F.min("id").alias("id")), "classes")
     banded = signed.join(classes.select("id"), "id", "left_semi") \
         .select("id", "n_shingles", F.explode("bands").alias("band")).distinct()
-    shared = banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
+    shared = banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
     members = stored(banded.join(shared, "band"), "band-members")
-    held = members.groupBy("id").agg(F.max("n_shingles").alias("size"))
+    held = members.groupBy("id").agg(F.max("n_shingles").alias("size"),
+                                     F.max_by("band", F.struct("n", "band")).alias("band"))
     sets = stored(texts.join(held.select("id"), "id", "left_semi").dropDuplicates(["id"])
                   .mapInPandas(_shingle_sets(width), "id long, shingles array<long>"), "shingle-sets")
-    groups = stored(held.withColumn("label", F.col("id")), "groups")
-    for turn, leaders in enumerate(LEADERS):
-        placed = members.select("id", "band").join(groups, "id")
-        if turn:
-            mixed = placed.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-            placed = placed.join(mixed.filter("low <> high").select("band"), "band")
-        links = _linked(_candidates(placed, leaders, turn, percent), sets, percent)
-        merged = components(
-            links.join(groups.selectExpr("id AS a", "label AS label_a"), "a")
-            .join(groups.selectExpr("id AS b", "label AS label_b"), "b")
-            .select(F.col("label_a").alias("a"), F.col("label_b").alias("b")))
-        groups = stored(groups.join(merged.selectExpr("node AS label", "label AS merged"), "label", "left")
-                        .select("id", "size", F.coalesce("merged", "label").alias("label")), "groups")
+    fullest = stored(held.withColumn("label", F.col("id")), "fullest-bands")
+    groups = _merged(fullest.drop("band"), _linked(_with_leader(fullest, percent), sets, percent))
+    groups = _merged(groups, _linked(_with_leader(_mixed(members, groups), percent), sets, percent))
+    undecided = _mixed(members, groups).select("id", "label").distinct().join(sets, "id")
+    groups = _merged(groups, _linked(_sharing_rare(undecided, percent), sets, percent))
     smallest = groups.groupBy("label").agg(F.min("id").alias("component_id"))
     heads = groups.join(smallest, "label").select("id", "component_id")
     of_class = classes.join(heads, "id", "left") \
