@@ -85,18 +85,19 @@ def _shingle_sets(width: int):
     return collect
 
 
-def components(edges: DataFrame) -> DataFrame:
+def components(edges: DataFrame, rounds: int | None = None) -> DataFrame:
     """The group of every node of a graph: one row per node, nodes of a group share ``label``.
 
     ``edges`` has a and b.  Each round lets every node join its neighbour of lowest rank,
     under a new random ranking, and keeps only the edges between the groups so formed, so
-    long chains and large stars both shrink quickly.
+    long chains and large stars both shrink quickly.  With ``rounds`` it stops early: nodes of
+    one label are connected, but connected ones may still have several labels.
     """
     edges = stored(edges.filter("a <> b").distinct(), "edges")
     nodes = edges.selectExpr("a AS node").union(edges.selectExpr("b")).distinct() \
         .withColumn("label", F.col("node"))
     turn = 0
-    while not edges.isEmpty():
+    while turn != rounds and not edges.isEmpty():
         turn += 1
         both = edges.union(edges.selectExpr("b", "a"))
         joined = both.groupBy(F.col("a").alias("old")).agg(
@@ -159,9 +160,10 @@ def _sharing_rare(undecided: DataFrame, percent: int) -> DataFrame:
     a table of fixed size, only make it selective.
     """
     counts = undecided.select(F.explode("shingles").alias("shingle")) \
-        .groupBy(F.pmod("shingle", F.lit(COUNT_SLOTS)).alias("slot")).count().toPandas()
-    slots = np.zeros(COUNT_SLOTS, dtype=np.int64)
-    slots[counts["slot"]] = counts["count"]
+        .groupBy(F.pmod("shingle", F.lit(COUNT_SLOTS)).cast("int").alias("slot")) \
+        .agg(F.least(F.lit(255), F.round(F.log2(F.count("*")) * 8)).cast("short").alias("size")).toPandas()
+    slots = np.zeros(COUNT_SLOTS, dtype=np.uint8)
+    slots[counts["slot"]] = counts["size"]
     rare = stored(undecided.mapInPandas(_rarest_shingles(slots, percent),
                                         "id long, label long, size long, place long, shingle long"), "rare-shingles")
     across = rare.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")) \
@@ -174,12 +176,12 @@ def _sharing_rare(undecided: DataFrame, percent: int) -> DataFrame:
         .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
 
 
-def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """The groups after joining those that a link connects."""
+def _merged(groups: DataFrame, links: DataFrame, rounds: int | None = None) -> DataFrame:
+    """The groups after joining those that links connect, at least in part if ``rounds`` are given."""
     joined = components(
         links.join(groups.selectExpr("id AS a", "label AS label_a"), "a")
         .join(groups.selectExpr("id AS b", "label AS label_b"), "b")
-        .select(F.col("label_a").alias("a"), F.col("label_b").alias("b")))
+        .select(F.col("label_a").alias("a"), F.col("label_b").alias("b")), rounds)
     return stored(groups.join(joined.selectExpr("node AS label", "label AS merged"), "label", "left")
                   .select("id", "size", F.coalesce("merged", "label").alias("label")), "groups")
 
@@ -222,8 +224,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     sets = stored(texts.join(held.select("id"), "id", "left_semi").dropDuplicates(["id"])
                   .mapInPandas(_shingle_sets(width), "id long, shingles array<long>"), "shingle-sets")
     fullest = stored(held.withColumn("label", F.col("id")), "fullest-bands")
-    groups = _merged(fullest.drop("band"), _linked(_with_leader(fullest, percent), sets, percent))
-    groups = _merged(groups, _linked(_with_leader(_mixed(members, groups), percent), sets, percent))
+    # The second join completes what the first leaves.
+    links = stored(_linked(_with_leader(fullest, percent), sets, percent), "links")
+    groups = _merged(fullest.drop("band"), links, rounds=3)
+    more = stored(_linked(_with_leader(_mixed(members, groups), percent), sets, percent), "links")
+    groups = _merged(groups, links.union(more))
     undecided = _mixed(members, groups).select("id", "label").distinct().join(sets, "id")
     groups = _merged(groups, _linked(_sharing_rare(undecided, percent), sets, percent))
     smallest = groups.groupBy("label").agg(F.min("id").alias("component_id"))
