@@ -91,7 +91,8 @@ def components(edges: DataFrame, rounds: int | None = None) -> DataFrame:
     ``edges`` has a and b.  Each round lets every node join its neighbour of lowest rank,
     under a new random ranking, and keeps only the edges between the groups so formed, so
     long chains and large stars both shrink quickly.  With ``rounds`` it stops early: nodes of
-    one label are connected, but connected ones may still have several labels.
+    one label are connected, but connected ones may still have several labels.  Joins are by
+    sorting: the many small tables would otherwise each be held by the driver for a broadcast.
     """
     edges = stored(edges.filter("a <> b").distinct(), "edges")
     nodes = edges.selectExpr("a AS node").union(edges.selectExpr("b")).distinct() \
@@ -105,10 +106,10 @@ def components(edges: DataFrame, rounds: int | None = None) -> DataFrame:
             .select("old", F.when(F.xxhash64("near", F.lit(turn)) < F.xxhash64("old", F.lit(turn)),
                                   F.col("near")).otherwise(F.col("old")).alias("new"))
         joined = stored(joined, "joined")
-        ends = [joined.selectExpr(f"old AS {x}", f"new AS new_{x}") for x in "ab"]
+        ends = [joined.selectExpr(f"old AS {x}", f"new AS new_{x}").hint("merge") for x in "ab"]
         edges = stored(edges.join(ends[0], "a").join(ends[1], "b").filter("new_a <> new_b")
                        .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct(), "edges")
-        nodes = stored(nodes.join(joined.withColumnRenamed("old", "label"), "label", "left")
+        nodes = stored(nodes.join(joined.withColumnRenamed("old", "label").hint("merge"), "label", "left")
                        .select("node", F.coalesce("new", "label").alias("label")), "nodes")
     return nodes
 
