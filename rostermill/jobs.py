@@ -404,8 +404,11 @@ def sample_issues(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_report(spark: SparkSession, folder: str) -> DataFrame:
-    run = _folder_run(spark, folder)
-    return reports.run_report(run.outcomes, reports.quality_issues(run, run.outcomes), run.formats)
+    """Status and totals of a folder run, also of one that fails on the way."""
+    def report():
+        run = _folder_run(spark, folder)
+        return reports.run_report(run.outcomes, reports.quality_issues(run, run.outcomes), run.formats)
+    return reports.report_or_crash(spark, report)
 
 
 def preview_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -506,10 +509,11 @@ def find_unprocessed_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_inbox_master(spark: SparkSession, folder: str) -> DataFrame:
-    return reconcile.reconcile_inbox_master(read_mail(spark, folder), read_table(spark, folder, "roster_master"),
-                                            read_table(spark, folder, "message_ledger"),
-                                            read_table(spark, folder, "filter_rules"))
-
+    """The reconciliation counts; they and the lists behind them are written as files."""
+    return reconcile.write_reconciliation(read_mail(spark, folder), read_table(spark, folder, "roster_master"),
+                                          read_table(spark, folder, "message_ledger"),
+                                          read_table(spark, folder, "filter_rules"),
+                                          work_dir(spark, "reconciliation"))
 
 
 def retry_pending_archives(spark: SparkSession, folder: str) -> DataFrame:

@@ -117,6 +117,20 @@ def reconcile_inbox_master(messages: DataFrame, master: DataFrame, ledger: DataF
                       "matched", "missing", "orphaned", "unprocessed", "master_rows", "distinct_sources")
 
 
+def write_reconciliation(messages: DataFrame, master: DataFrame, ledger: DataFrame, filter_rules: DataFrame,
+                         folder: str) -> DataFrame:
+    """Write the lists behind the counts (attachments as list=matched and list=missing, orphaned,
+    unprocessed) and the counts themselves as JSON, and return the counts read back."""
+    reconcile_attachments(messages, master, ledger, filter_rules) \
+        .withColumn("list", F.when(F.col("matched"), "matched").otherwise("missing")) \
+        .write.partitionBy("list").parquet(f"{folder}/attachments")
+    find_orphan_sources(master, messages, filter_rules).write.parquet(f"{folder}/orphaned")
+    find_unprocessed_messages(messages, ledger).write.parquet(f"{folder}/unprocessed")
+    summary = reconcile_inbox_master(messages, master, ledger, filter_rules)
+    summary.write.json(f"{folder}/summary")
+    return summary.sparkSession.read.schema(summary.schema).json(f"{folder}/summary")
+
+
 # SQL stating the expected results over the input tables (registered as views under their names).
 COUNT_BY_SOURCE_SQL = """
 SELECT source_file, count(*) AS rows

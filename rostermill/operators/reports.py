@@ -6,9 +6,13 @@ joined on ``file_id`` and per-run totals are one-row aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import logging
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..sources.tables import materialize
 from .dedup import KEY_COLUMNS, with_record_key
 from .enrich import UNKNOWN_CLINIC
 from .normalize import header_status
@@ -157,9 +161,18 @@ def run_report(outcomes: DataFrame, issues: DataFrame, formats: DataFrame) -> Da
                     .alias("report_due"))
 
 
-def crash_report() -> dict:
-    """The report of a run that threw before its totals existed."""
-    return {"status": "CRASH", "report_due": True}
+REPORT_SCHEMA = ("files bigint, processed bigint, skipped bigint, errors bigint, new_records bigint, "
+                 "unmatched_clinic bigint, missing_comment bigint, status string, report_due boolean")
+
+
+def report_or_crash(spark: SparkSession, report: Callable[[], DataFrame]) -> DataFrame:
+    """The report, computed now; if its run throws, a report that says CRASH and has no totals.
+    The error itself goes to the log."""
+    try:
+        return materialize(report())
+    except Exception:
+        logging.getLogger(__name__).exception("the run failed")
+        return spark.createDataFrame([(None,) * 7 + ("CRASH", True)], REPORT_SCHEMA)
 
 
 PREVIEW_CHUNK = 4096

@@ -17,6 +17,7 @@ import io
 import re
 import zipfile
 from collections.abc import Iterator
+from decimal import Decimal
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -45,13 +46,7 @@ def _column_index(letters: str) -> int:
 
 def _text_of(el) -> str:
     """All text of a string item, rich-text runs concatenated, phonetic runs skipped."""
-    parts = []
-    for node in el.iter():
-        if node.tag == f"{{{_NS['m']}}}rPh":
-            continue
-        if node.tag == f"{{{_NS['m']}}}t" and node.text:
-            parts.append(node.text)
-    return "".join(parts)
+    return "".join(t.text or "" for t in el.findall("m:t", _NS) + el.findall("m:r/m:t", _NS))
 
 
 def _shared_strings(z: zipfile.ZipFile) -> list[str]:
@@ -94,10 +89,9 @@ def _sheet_paths(z: zipfile.ZipFile) -> tuple[list[str], bool]:
 
 
 def _number_text(v: str) -> str:
-    x = float(v)
-    if x.is_integer() and abs(x) < 1e16:
-        return str(int(x))
-    return repr(x)
+    """A number as text: whole ones with all the digits stored, others in shortest form."""
+    x = Decimal(v.strip())
+    return str(int(x)) if x == x.to_integral_value() else repr(float(x))
 
 
 def _date_text(v: str, date1904: bool) -> str:
@@ -186,7 +180,7 @@ def read_workbook_folder(spark, folder: str) -> DataFrame:
     from Spark's file listing, so landing should give files generated names.
     """
     from pyspark.sql import functions as F
-    raw = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xls*")
+    raw = (spark.read.format("binaryFile").option("pathGlobFilter", "{*.[xX][lL][sS],*.[xX][lL][sS][xX]}")
            .option("recursiveFileLookup", "false").load(folder))
     return raw.select(F.col("path").alias("file_id"),
                       F.regexp_extract("path", r"([^/]*)$", 1).alias("filename"), "content")

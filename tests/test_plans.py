@@ -3,6 +3,8 @@
 import os
 
 from rostermill import jobs
+from rostermill.operators import reconcile
+from rostermill.sources.tables import read_mail, read_table
 
 
 def plan_text(df) -> str:
@@ -26,5 +28,6 @@ def test_master_key_scan_is_pruned(spark):
 
 
 def test_reconciliation_has_no_python(spark):
-    plan = plan_text(jobs.reconcile_inbox_master(spark, folder()))
+    plan = plan_text(reconcile.reconcile_inbox_master(read_mail(spark, folder()), *[
+        read_table(spark, folder(), t) for t in ("roster_master", "message_ledger", "filter_rules")]))
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
