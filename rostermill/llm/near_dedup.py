@@ -162,9 +162,9 @@ def _sharing_rare(undecided: DataFrame, percent: int) -> DataFrame:
     """
     counts = undecided.select(F.explode("shingles").alias("shingle")) \
         .groupBy(F.pmod("shingle", F.lit(COUNT_SLOTS)).cast("int").alias("slot")) \
-        .agg(F.least(F.lit(255), F.round(F.log2(F.count("*")) * 8)).cast("short").alias("size")).toPandas()
+        .agg(F.least(F.lit(255), F.round(F.log2(F.count("*")) * 8)).cast("short").alias("size")).toArrow()
     slots = np.zeros(COUNT_SLOTS, dtype=np.uint8)
-    slots[counts["slot"]] = counts["size"]
+    slots[counts["slot"].to_numpy()] = counts["size"].to_numpy()
     rare = stored(undecided.mapInPandas(_rarest_shingles(slots, percent),
                                         "id long, label long, size long, place long, shingle long"), "rare-shingles")
     across = rare.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")) \
