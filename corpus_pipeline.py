@@ -21,8 +21,13 @@ from rostermill.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents less likely toxic than not, judged by a classifier trained on the labels."""
+    """Documents less likely toxic than not, judged by a classifier trained on the labels.
+
+    Labels that do not show both toxic and clean documents teach nothing; then all documents stay.
+    """
     model = fit_toxicity(docs, read_table(spark, folder, "labels"))
+    if not len(model.buckets):
+        return docs
     return docs.filter(toxicity_score(model, F.col("text")) < 0.5)
 
 

@@ -100,8 +100,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000
 
     At most ``max_documents`` labelled documents are used, taken in the order of a hash of
     their ids; their whole texts count.  The ``max_features`` n-gram buckets that tell the
-    labels apart best (by likelihood ratio) become features.  Without any labelled
-    document the model is empty and every score is one half.
+    labels apart best (by likelihood ratio) become features.  Without documents of both
+    labels the model has no features and gives every text the same score: one half without
+    any labelled document, else on the side of the only label.
     """
     chosen = labels.filter(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()) \
         .groupBy(F.col(id_col).alias("chosen_id")).agg(F.max(label_col).cast("int").alias("label")) \
@@ -114,8 +115,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000
         .groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     totals = {r.label: r.n for r in sample.groupBy("label").agg(F.count("*").alias("n")).collect()}
     n_clean, n_toxic = totals.get(0, 0), totals.get(1, 0)
-    if not n_clean + n_toxic:
-        return ToxicityModel(np.empty(0, np.int32), np.empty(0, np.float32), 0.0)
+    if not (n_clean and n_toxic):
+        return ToxicityModel(np.empty(0, np.int32), np.empty(0, np.float32),
+                             float(np.log((n_toxic + 1) / (n_clean + 1))))
 
     def gain(part: Column, of: int, expected: Column) -> Column:
         missing = F.lit(of) - part

@@ -250,3 +250,10 @@ def test_pipeline_steps_keep_the_columns(spark, odd, tmp_path):
         table = step(spark, table, str(tmp_path))
         assert table.columns == odd.columns
     assert corpus_pipeline.STAGES[-1][1](spark, table, str(tmp_path)).count() > 0
+
+
+@pytest.mark.parametrize("labels", [[], [(5, None), (None, 1)], [(999, 1), (998, 0)], [(5, 1), (8, 1)]],
+                         ids=["empty", "nulls", "unknown ids", "one label only"])
+def test_labels_that_teach_nothing_drop_nothing(spark, docs, tmp_path, labels):
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert sorted(corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect(), key=str) == sorted(docs.collect(), key=str)
