@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostermill.llm.common import stored
+from rostermill.llm.common import numbered, stored
 from rostermill.llm.mixing import mix_sources
 from rostermill.llm.near_dedup import near_duplicates
 from rostermill.llm.packing import cut_documents, pack_pieces
@@ -32,20 +32,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document of smallest id of each near-duplicate group; documents without an id stay."""
-    others = near_duplicates(docs).filter("id <> component_id").select("id").distinct()
-    return docs.join(others, docs.doc_id == others.id, "left_anti")
+    """The first document of each near-duplicate group, by id; those without an id come last.
+
+    Different texts that share an id are documents of their own; exact repeats of one go.
+    """
+    rows = numbered(docs)
+    others = near_duplicates(rows, id_col="_row").filter("id <> component_id").select(F.col("id").alias("_other"))
+    return rows.join(others, F.col("_row") == F.col("_other"), "left_anti").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the passages that earlier documents hold; what is wholly repeated goes."""
-    cut = remove_repeats(docs).filter("n_removed > 0").dropDuplicates(["id"]) \
-        .select(F.col("id").alias("_id"), "kept_text")
-    changed = docs.join(cut, docs.doc_id == cut._id, "left").filter("kept_text IS NULL OR kept_text <> ''")
+    """Documents without the passages that earlier documents hold; what is wholly repeated goes.
+
+    Documents are in order of id, those without one last.  Different texts that share an id are
+    documents of their own; exact repeats of one go.
+    """
+    rows = numbered(docs)
+    cut = remove_repeats(rows, id_col="_row").filter("n_removed > 0").select(F.col("id").alias("_cut"), "kept_text")
+    changed = rows.join(cut, F.col("_row") == F.col("_cut"), "left").filter("kept_text IS NULL OR kept_text <> ''")
     kept = {"text": F.coalesce("kept_text", "text")}
     if "n_chars" in docs.columns:
         kept["n_chars"] = F.when(F.col("kept_text").isNull(), F.col("n_chars")).otherwise(F.char_length("kept_text"))
-    return changed.select(*[kept[c].alias(c) if c in kept else docs[c] for c in docs.columns])
+    return changed.select(*[kept[c].alias(c) if c in kept else rows[c] for c in docs.columns])
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -199,9 +199,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
     A word goes when a window of ``window`` words that covers it has a word sequence which
     also starts earlier: in a document of smaller id, or further up in the same one.
     Windows are judged on the input.  ``kept_text`` joins the kept words by one blank; it is
-    null where nothing was removed.  Null, blank and short texts lose nothing.  Rows without an
-    id, and rows that repeat one, are judged like copies after the first.  An empty
-    table gives no rows; other columns are not read.
+    null where nothing was removed.  Null, blank and short texts lose nothing.  Ids
+    tell documents apart: rows that share one must hold the same text and are judged as one
+    document, and rows without one lose only copies of whole documents.  ``common.numbered``
+    gives rows ids of their own.  An empty table gives no rows; other columns are not read.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     scanned = stored(texts.mapInPandas(

@@ -257,3 +257,15 @@ def test_pipeline_steps_keep_the_columns(spark, odd, tmp_path):
 def test_labels_that_teach_nothing_drop_nothing(spark, docs, tmp_path, labels):
     spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     assert sorted(corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect(), key=str) == sorted(docs.collect(), key=str)
+
+
+@pytest.mark.parametrize("step", [corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_repeated_passages])
+def test_repeated_ids_lose_copies_but_no_unique_text(spark, step):
+    passage, own = words(40, 21), [words(60, 30 + k) for k in range(4)]
+    rows = [(1, own[0] + passage), (2, own[1]), (2, own[2] + passage), (3, own[1]), (None, own[3]), (None, own[0] + passage), (4, [])]
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id long, text string")
+    cut = step is corpus_pipeline.drop_repeated_passages
+    want = [(1, own[0] + passage), (2, own[1]), (2, own[2] + passage * (not cut)), (None, own[3]), (4, [])]
+    for loaded in (table, table.union(table)):
+        got = [(r.doc_id, r.text.split()) for r in step(spark, loaded, "").collect()]
+        assert sorted(got, key=str) == sorted(want, key=str)
