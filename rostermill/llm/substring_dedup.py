@@ -27,6 +27,8 @@ ANCHOR_WORDS = 6
 SHARD_WORDS = 1_000_000
 # Anchors that occur more often have their windows spread over shards one by one.
 SPREAD_ABOVE = 5_000
+# Which byte values separate words.
+IS_SPACE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
 
 
 def split_words(text: str | None) -> list[bytes]:
@@ -179,6 +181,18 @@ def _removed(words: list[bytes], starts: np.ndarray, window: int) -> np.ndarray:
     return np.cumsum(edges[:-1]) > 0
 
 
+def _without(text: str, gone: np.ndarray) -> str:
+    """A text without the marked words; all white space around the others stays."""
+    if gone.all():
+        return ""
+    raw = text.encode("utf-8", "surrogatepass")
+    edges = np.diff(IS_SPACE[np.frombuffer(raw, dtype=np.uint8)], prepend=True, append=True)
+    starts, ends = np.flatnonzero(edges).reshape(-1, 2).T
+    runs = np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2)
+    cuts = [0, *np.stack([starts[runs[:, 0]], ends[runs[:, 1] - 1]], axis=1).ravel(), len(raw)]
+    return b"".join(raw[a:b] for a, b in zip(cuts[::2], cuts[1::2])).decode("utf-8", "replace")
+
+
 def _keep(window: int):
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -187,7 +201,7 @@ def _keep(window: int):
                 words = split_words(text)
                 gone = _removed(words, np.asarray(starts, dtype=np.int64), window)
                 kept = b" ".join(w for w, g in zip(words, gone) if not g)
-                rows.append((key, int(gone.sum()), hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "replace")))
+                rows.append((key, int(gone.sum()), hashlib.sha256(kept).hexdigest(), _without(text, gone)))
             yield pd.DataFrame(rows, columns=["id", "n_removed", "kept_sha256", "kept_text"])
     return keep
 
@@ -198,8 +212,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
 
     A word goes when a window of ``window`` words that covers it has a word sequence which
     also starts earlier: in a document of smaller id, or further up in the same one.
-    Windows are judged on the input.  ``kept_text`` joins the kept words by one blank; it is
-    null where nothing was removed.  Null, blank and short texts lose nothing.  Ids
+    Windows are judged on the input.  ``kept_text`` is the text without those words, with its
+    line breaks and indentation; it is null where nothing was removed.  ``kept_sha256`` is taken
+    over the kept words joined by one blank.  Null, blank and short texts lose nothing.  Ids
     tell documents apart: rows that share one must hold the same text and are judged as one
     document, and rows without one lose only copies of whole documents.  ``common.numbered``
     gives rows ids of their own.  An empty table gives no rows; other columns are not read.

@@ -269,3 +269,12 @@ def test_repeated_ids_lose_copies_but_no_unique_text(spark, step):
     for loaded in (table, table.union(table)):
         got = [(r.doc_id, r.text.split()) for r in step(spark, loaded, "").collect()]
         assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_cut_texts_keep_their_layout(spark):
+    passage = " ".join(words(30, 41))
+    rows = [(1, passage), (2, f"\tdef f():\n\n        é = 1\n{passage}\n    return  é\n"), (3, f"{passage}\n\n  end"),
+            (4, f"a  b\n {passage}"), (5, f" {passage}\n")]
+    cut = substring_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.id: r.kept_text for r in cut} == {
+        1: None, 2: "\tdef f():\n\n        é = 1\n\n    return  é\n", 3: "\n\n  end", 4: "a  b\n ", 5: ""}
