@@ -15,6 +15,7 @@ from rostermill.sources.tables import read_table
 GRAM = 4
 WINDOW = 6
 BLOCK_ROWS = 1024
+BLOCK_GROUPS = 100
 POINTS = "array<struct<hash:bigint,back:int>>"
 
 
@@ -54,18 +55,34 @@ def likeness(first: Column, second: Column) -> Column:
     return F.when(every == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / every)
 
 
+def id_blocks(docs: DataFrame) -> Column:
+    """The block of a row's id; blocks follow each other in id order and hold similar numbers of rows.
+
+    Bounds are quantiles of the ids, at most BLOCK_GROUPS squared, in groups: a row finds its group
+    first, then its place in the group.  Rows without an id are in the first block.
+    """
+    blocks = min(docs.count() // BLOCK_ROWS + 1, BLOCK_GROUPS ** 2)
+    cuts = docs.select(F.col("id").cast("double")).approxQuantile(
+        "id", [i / blocks for i in range(1, blocks)], 1 / (4 * blocks)) if blocks > 1 else []
+    # Doubles near the ends of the 64-bit range may lie just outside it.
+    cuts = sorted({min(max(int(c), -2 ** 63), 2 ** 63 - 1) for c in cuts})
+    groups = [cuts[i:i + BLOCK_GROUPS] for i in range(0, len(cuts), BLOCK_GROUPS)] or [[]]
+    bounds = F.from_json(F.lit(str(groups)), "array<array<bigint>>")
+
+    def reached(found: Column) -> Column:
+        return F.size(F.filter(found, lambda bound: bound <= F.col("id")))
+    group = F.greatest(F.size(F.filter(bounds, lambda g: F.get(g, 0) <= F.col("id"))) - 1, F.lit(0))
+    return let(group, lambda g: g * (BLOCK_GROUPS + 1) + reached(F.get(bounds, g))).cast("long")
+
+
 def with_next_text(docs: DataFrame) -> DataFrame:
     """Add ``next_text``, the text of the row with the next higher id; the last gets the first's.
 
     ``docs`` has id and text.  Rows without an id come first, and rows of equal ids follow
-    each other in text order.  Ids are dealt into blocks of about BLOCK_ROWS rows, so no task
-    sorts the whole table; only the last row of a block looks up the next block's first row.
+    each other in text order.  Rows are dealt into blocks by quantiles of the id, so no task sorts
+    the whole table, wherever the ids lie; only the last row of a block looks up the next block's first row.
     """
-    spread = docs.agg(F.min("id"), F.max("id"), F.count("*")).first()
-    low, high, rows = spread[0] or 0, spread[1] or 0, max(spread[2], 1)
-    width = max(1, (high - low + 1) * BLOCK_ROWS // rows)
-    block = F.coalesce(F.floor(F.col("id") / F.lit(width)), F.lit(low // width - 1)).cast("long")
-    blocked = docs.withColumn("block", block)
+    blocked = docs.withColumn("block", id_blocks(docs))
     order = [F.col("id").asc_nulls_first(), F.col("text").asc_nulls_first()]
     heads = blocked.groupBy("block").agg(F.min("id").alias("head"))
     in_order = Window.orderBy("block")

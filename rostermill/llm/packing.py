@@ -24,6 +24,9 @@ STEPS = 256
 BUCKETS = 256
 # How words are split before byte pairs are merged, for the byte-level vocabulary of 50,257 ids.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Runs of blanks from this length on go through the full tokenizer: the fast one steps back over
+# each of their characters and runs out of stack near a million.
+LONG_BLANKS = 100_000
 
 
 @lru_cache(maxsize=1)
@@ -31,9 +34,11 @@ def _encoder(folder: str):
     """A function from a text to its ids under byte_bpe_50k.json.
 
     ``byte_bpe_50k.tiktoken`` holds the same vocabulary and gives the same ids several times
-    faster; texts that spell out the special token go through the tokenizer itself.
+    faster; texts that spell out the special token or hold a very long run of blanks go through
+    the tokenizer itself.
     """
     import base64
+    import re
 
     import tiktoken
     from tokenizers import Tokenizer
@@ -42,8 +47,10 @@ def _encoder(folder: str):
     fast = tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     full = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
 
+    long_blanks = re.compile(r"\s{%d}" % LONG_BLANKS)
+
     def encode(text: str | None) -> list[int]:
-        if text and "<|endoftext|>" in text:
+        if text and ("<|endoftext|>" in text or len(text) >= LONG_BLANKS and long_blanks.search(text)):
             return full.encode(text, add_special_tokens=False).ids
         return fast.encode_ordinary(text or "")
     return encode

@@ -119,6 +119,15 @@ def test_packing_holds_every_token_once(docs):
     assert max(filled.values()) <= 2048
 
 
+def test_packing_of_very_long_blank_runs(spark):
+    blanks = "a" + " " * 2_000_000 + "b"
+    rows = packing.cut_documents(spark.createDataFrame([(1, blanks)], "doc_id long, text string"),
+                                 os.environ["TOKENIZER_DIR"]).orderBy("start").collect()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ids = tokenizer.encode(blanks, add_special_tokens=False).ids + [1]
+    assert b"".join(r.ids for r in rows) == np.array(ids, dtype="<u4").tobytes()
+
+
 def test_patterns_meet_demand_with_little_waste():
     demand = np.random.default_rng(5).integers(0, 9_000, 64) // np.arange(1, 65) ** 2
     patterns = packing.solve_patterns(demand)
@@ -154,6 +163,16 @@ def test_next_text_follows_ids_across_blocks(docs, monkeypatch):
     assert [r.next_text for r in rows] == [r.text for r in rows[1:] + rows[:1]]
 
 
+def test_next_text_where_ids_lie_far_apart(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "BLOCK_ROWS", 3)
+    monkeypatch.setattr(fingerprints, "BLOCK_GROUPS", 4)
+    ids = [-2 ** 63, -9 * 10 ** 18, *range(40), 10 ** 9, 9 * 10 ** 18, 2 ** 63 - 1]
+    table = spark.createDataFrame([(i, f"text {i}") for i in ids], "id long, text string")
+    rows = sorted(fingerprints.with_next_text(table).collect())
+    assert [r.next_text for r in rows] == [r.text for r in rows[1:] + rows[:1]]
+    assert table.select(fingerprints.id_blocks(table)).distinct().count() > 8
+
+
 def test_license_places(docs):
     rows = {r.id: r for r in licenses.scan_licenses(docs).collect()}
     named = rows[14]
