@@ -48,11 +48,12 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     documents of their own; exact repeats of one go.
     """
     rows = numbered(docs)
-    cut = remove_repeats(rows, id_col="_row").filter("n_removed > 0").select(F.col("id").alias("_cut"), "kept_text")
-    changed = rows.join(cut, F.col("_row") == F.col("_cut"), "left").filter("kept_text IS NULL OR kept_text <> ''")
-    kept = {"text": F.coalesce("kept_text", "text")}
+    cut = remove_repeats(rows, id_col="_row").filter("n_removed > 0").select(F.col("id").alias("_cut"),
+                                                                          F.col("kept_text").alias("_cut_text"))
+    changed = rows.join(cut, F.col("_row") == F.col("_cut"), "left").filter("_cut_text IS NULL OR _cut_text <> ''")
+    kept = {"text": F.coalesce("_cut_text", "text")}
     if "n_chars" in docs.columns:
-        kept["n_chars"] = F.when(F.col("kept_text").isNull(), F.col("n_chars")).otherwise(F.char_length("kept_text"))
+        kept["n_chars"] = F.when(F.col("_cut_text").isNull(), F.col("n_chars")).otherwise(F.char_length("_cut_text"))
     return changed.select(*[kept[c].alias(c) if c in kept else rows[c] for c in docs.columns])
 
 
