@@ -19,58 +19,68 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from rostermill.llm.common import stored
+from rostermill.llm.common import numbered, stored
 from rostermill.llm.near_dedup import components, shingle_set
 from rostermill.sources.tables import read_table
 
 FRAGMENTS = 8
 # Slots in which shingles are counted, to tell rare from frequent.
-COUNT_SLOTS = 1 << 20
+COUNT_SLOTS = 1 << 18
 # Leaders are asked as long as more than this many pairs per document would be left to compare.
 PAIRS_PER_DOCUMENT = 2
 
 
-def _cut_sets(width: int):
-    """Each text's number of shingles, a digest of its set, and the set cut into fragments."""
-    bounds = (np.arange(1, FRAGMENTS, dtype=np.uint64) << np.uint64(61))
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _signatures(width: int):
+    """Each text's number of shingles and a digest of its set; then, once per task, how many of its
+    shingles fall into each slot."""
+    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(COUNT_SLOTS, dtype=np.int64)
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch[at:at + 500]
-                sets = [shingle_set(t, width) for t in part["text"]]
-                yield pd.DataFrame({
-                    "id": part["id"], "size": [len(s) for s in sets],
-                    "same": [xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
-                    "fragments": [[f.view(np.int64) for f in np.split(s, np.searchsorted(s, bounds))] for s in sets]})
-    return cut
+            rows = []
+            for text in batch["text"]:
+                own = shingle_set(text, width)
+                np.add.at(counts, (own % np.uint64(COUNT_SLOTS)).astype(np.int64), 1)
+                rows.append((len(own), xxh3_128_digest(own.tobytes()) if len(own) else None))
+            yield pd.DataFrame(rows, columns=["size", "same"]).assign(
+                id=batch["id"].to_numpy(), name=batch["name"].astype("Int64").to_numpy(), slot=None, n=None)
+        held = np.flatnonzero(counts)
+        yield pd.DataFrame({"slot": held, "n": counts[held]}).assign(id=None, name=None, size=None, same=None)
+    return sign
+
+
+def slot_sizes(signed: DataFrame) -> np.ndarray:
+    """How often shingles occur per slot, on a logarithmic scale: a table of fixed size."""
+    counts = signed.filter("slot IS NOT NULL").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    slots = np.zeros(COUNT_SLOTS, dtype=np.uint16)
+    slots[counts["slot"].to_numpy()] = np.log2(counts["n"].to_numpy()) * 1000
+    return slots
 
 
-def _rarest(slots: np.ndarray, percent: int):
-    """The rarest shingles of each set, with their place: as many as a similar set could lack, and one."""
+def _rarest(slots: np.ndarray, width: int, percent: int):
+    """The rarest shingles of each text, rarest first: as many as a similar set could lack, and one."""
     def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part, rarest = batch[at:at + 500], []
-                for fragments in part["fragments"]:
-                    own = np.concatenate(list(fragments)).astype(np.int64)
-                    order = np.lexsort((own, slots[own % COUNT_SLOTS]))
-                    rarest.append(own[order[:len(own) * (100 - percent) // 100 + 1]])
-                taken = [len(r) for r in rarest]
-                yield pd.DataFrame({
-                    "id": np.repeat(part["id"].to_numpy(), taken), "size": np.repeat(part["size"].to_numpy(), taken),
-                    "place": np.concatenate([np.arange(n) for n in taken]), "shingle": np.concatenate(rarest)})
+            rarest = []
+            for text in batch["text"]:
+                own = shingle_set(text, width)
+                order = np.lexsort((own, slots[(own % np.uint64(COUNT_SLOTS)).astype(np.int64)]))
+                rarest.append(own[order[:len(own) * (100 - percent) // 100 + 1]].view(np.int64))
+            yield pd.DataFrame({"id": batch["id"], "rarest": rarest})
     return pick
 
 
-def slot_sizes(sets: DataFrame) -> np.ndarray:
-    """How often shingles occur per slot, on a logarithmic scale: a table of fixed size."""
-    counts = sets.select(F.explode(F.flatten("fragments")).alias("shingle")) \
-        .groupBy(F.pmod("shingle", F.lit(COUNT_SLOTS)).cast("int").alias("slot")) \
-        .agg(F.least(F.lit(255), F.round(F.log2(F.count("*")) * 8)).cast("short").alias("size")).toArrow()
-    slots = np.zeros(COUNT_SLOTS, dtype=np.uint8)
-    slots[counts["slot"].to_numpy()] = counts["size"].to_numpy()
-    return slots
+def _fragments(width: int):
+    """Each text's sorted shingles, cut at fixed places of the global order."""
+    bounds = np.arange(1, FRAGMENTS, dtype=np.uint64) * np.uint64(2 ** 64 // FRAGMENTS)
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                part = batch[at:at + 500]
+                sets = [shingle_set(t, width) for t in part["text"]]
+                yield pd.DataFrame({"id": part["id"], "size": [len(s) for s in sets], "fragments": [
+                    [f.view(np.int64) for f in np.split(s, np.searchsorted(s, bounds))] for s in sets]})
+    return cut
 
 
 def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -121,23 +131,26 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     lower-cased) are at least ``percent`` times those that either has.  The result is exact.
 
     A text with fewer words is one shingle; null and blank texts have none and are linked with
-    nothing.  Rows without an id have no component; rows that repeat an id are one document, that of
-    the largest set.  An empty table gives no rows; other columns are not read.
+    nothing.  Exact repeats of a row are one document; different texts that share an id, or have none,
+    are documents of their own.  Missing ids count as the largest: they name a component only if all its
+    documents lack an id.  An empty table gives no rows; other columns are not read.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    cut = stored(texts.mapInPandas(
-        _cut_sets(width), "id long, size long, same binary, fragments array<array<long>>"), "fragments")
-    largest = cut.groupBy("id").agg(F.max(F.struct("size", "same")).alias("set")).select("id", "set.*")
-    # Equal sets are one class, so copies never multiply; its smallest id stands for it.
-    classes = stored(largest.filter("id IS NOT NULL AND same IS NOT NULL").groupBy("same")
-                     .agg(F.min("id").alias("id")), "classes")
-    sets = cut.join(classes, ["id", "same"], "left_semi").select("id", "size", "fragments")
-    rare = sets.mapInPandas(_rarest(slot_sizes(sets), percent), "id long, size long, place long, shingle long") \
-        .withColumn("label", F.col("id"))
+    texts = numbered(docs.select(F.col(id_col).cast("long").alias("name"), F.col(text_col).alias("text")),
+                     "name", number="id")
+    signed = stored(texts.mapInPandas(
+        _signatures(width), "id long, name long, size long, same binary, slot int, n long"), "signatures")
+    rows = signed.filter("slot IS NULL")
+    # Equal sets are one class, so copies never multiply; its first document stands for it.
+    classes = stored(rows.filter("same IS NOT NULL").groupBy("same").agg(
+        F.min(F.struct("id", "name")).alias("head"), F.first("size").alias("size")).select("same", "head.*", "size"), "classes")
+    rare = stored(texts.mapInPandas(_rarest(slot_sizes(signed), width, percent), "id long, rarest array<long>")
+                  .join(classes.select("id", "size"), "id"), "rarest")
+    rare = rare.select("id", F.col("id").alias("label"), "size", F.posexplode("rarest").alias("place", "shingle"))
     shared = rare.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1").select("shingle")
     keys = stored(rare.join(shared, "shingle"), "rare-shingles")
     groups = stored(keys.select("id", "label").distinct(), "groups")
-    sets = stored(sets.join(groups.select("id"), "id", "left_semi"), "shared-sets")
+    sets = stored(texts.join(groups.select("id"), "id", "left_semi")
+                  .mapInPandas(_fragments(width), "id long, size long, fragments array<array<long>>"), "fragments")
     documents, turn, open_keys = groups.count(), 0, _still_mixed(keys)
     while True:
         turn += 1
@@ -157,13 +170,12 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
         else:
             # These leaders join nothing more: compare what is left.
             documents = float("inf")
-    heads = groups.join(groups.groupBy("label").agg(F.min("id").alias("component_id")), "label") \
-        .select("id", "component_id")
-    of_class = classes.join(heads, "id", "left").select("same", F.coalesce("component_id", "id").alias("component_id"))
-    found = largest.join(of_class, "same", "left") \
-        .select("id", F.col("size").alias("n_shingles"),
-                F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"))
-    return found
+    placed = classes.join(groups, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    heads = placed.groupBy("label").agg(F.min(F.struct("id", "name"))["name"].alias("component_id"))
+    of_class = placed.join(heads, "label").select("same", "component_id")
+    return rows.join(of_class, "same", "left").select(
+        F.col("name").alias("id"), F.col("size").alias("n_shingles"),
+        F.when(F.col("same").isNull(), F.col("name")).otherwise(F.col("component_id")).alias("component_id"))
 
 
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:

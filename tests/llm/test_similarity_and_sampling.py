@@ -64,9 +64,10 @@ def test_jaccard_join_equals_all_pairs(spark, monkeypatch, few_pairs):
 
 def test_jaccard_join_of_odd_and_empty_tables(spark):
     text = " ".join(words(30, 8))
-    table = spark.createDataFrame([(None, text), (4, text), (4, text), (2, text), (3, None)], "doc_id long, text string")
+    rows = [(None, text), (4, text), (4, text), (2, text), (3, None), (2, "another text"), (None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
     got = sorted(((r.id, r.component_id) for r in jaccard_join.similar_groups(table).collect()), key=str)
-    assert got == [(2, 2), (3, 3), (4, 2), (None, None)]
+    assert got == [(2, 2), (2, 2), (3, 3), (4, 2), (None, 2), (None, None)]
     assert jaccard_join.similar_groups(table.limit(0)).count() == 0
 
 
