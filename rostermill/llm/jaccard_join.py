@@ -26,8 +26,10 @@ from rostermill.sources.tables import read_table
 FRAGMENTS = 8
 # Slots in which shingles are counted, to tell rare from frequent.
 COUNT_SLOTS = 1 << 18
-# Leaders are asked as long as more than this many pairs per document would be left to compare.
-PAIRS_PER_DOCUMENT = 2
+# Leaders go on while more than this many pairs per shared rare shingle are left, and halve at least.
+PAIRS_PER_KEY = 4
+# Leaders that documents of one group meet in a round.
+LEADERS = 8
 
 
 def _signatures(width: int):
@@ -101,10 +103,16 @@ def _close(x: str, y: str, percent: int):
 
 
 def _pairs_with_leaders(keys: DataFrame, percent: int, turn: int) -> DataFrame:
-    """Each document with the leader of each of its rare shingles, if that lies in another group."""
-    leaders = keys.groupBy("shingle").agg(
-        F.min_by(F.struct("id", "label", "size", "place"), F.xxhash64("id", F.lit(turn))).alias("y"))
-    return keys.alias("x").join(leaders, "shingle") \
+    """Each document with a leader for each of its rare shingles, if that lies in another group.
+
+    A leader is of similar size, and of such documents the one with the fewest shingles that are
+    rarer still: least edited, it resembles most of the others.
+    """
+    keys = keys.withColumn("class", F.floor(F.log("size") / F.log(F.lit(100 / percent)) + F.lit(turn / 2)))
+    leaders = keys.groupBy("shingle", "class").agg(F.min_by(
+        F.struct("id", "label", "size", "place"),
+        F.struct("place", F.xxhash64("id", F.pmod("shingle", F.lit(LEADERS)), F.lit(turn)))).alias("y"))
+    return keys.alias("x").join(leaders, ["shingle", "class"]) \
         .filter((F.col("x.label") != F.col("y.label")) & _close("x", "y", percent)) \
         .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
 
@@ -151,25 +159,19 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     groups = stored(keys.select("id", "label").distinct(), "groups")
     sets = stored(texts.join(groups.select("id"), "id", "left_semi")
                   .mapInPandas(_fragments(width), "id long, size long, fragments array<array<long>>"), "fragments")
-    documents, turn, open_keys = groups.count(), 0, _still_mixed(keys)
+    most, before, turn, open_keys = PAIRS_PER_KEY * keys.count(), float("inf"), 0, _still_mixed(keys)
     while True:
         turn += 1
         left = open_keys.agg(F.coalesce(F.sum("pairs"), F.lit(0))).first()[0]
-        with_leaders = left > PAIRS_PER_DOCUMENT * documents
-        pairs = _pairs_with_leaders(keys, percent, turn) if with_leaders else _pairs_across_groups(keys, percent)
-        links = stored(linked_pairs(pairs, sets, percent), "links")
-        found = not links.isEmpty()
-        if found:
-            groups = _merged(groups, links)
-        if not with_leaders:
+        if left <= most or left > before / 2:
             break
-        if found:
-            keys = keys.drop("label").join(groups, "id")
-            open_keys = stored(_still_mixed(keys), "open-keys")
-            keys = stored(keys.join(open_keys.select("shingle"), "shingle"), "rare-shingles")
-        else:
-            # These leaders join nothing more: compare what is left.
-            documents = float("inf")
+        links = stored(linked_pairs(_pairs_with_leaders(keys, percent, turn), sets, percent), "links")
+        groups, before = _merged(groups, links), left
+        keys = stored(keys.drop("label").join(groups, "id"), "rare-shingles")
+        open_keys = stored(_still_mixed(keys), "open-keys")
+    # Whatever still shares a rare shingle across groups is compared, so no link is lost.
+    keys = keys.join(open_keys.select("shingle"), "shingle")
+    groups = _merged(groups, linked_pairs(_pairs_across_groups(keys, percent), sets, percent))
     placed = classes.join(groups, "id", "left").withColumn("label", F.coalesce("label", "id"))
     heads = placed.groupBy("label").agg(F.min(F.struct("id", "name"))["name"].alias("component_id"))
     of_class = placed.join(heads, "label").select("same", "component_id")

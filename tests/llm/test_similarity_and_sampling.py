@@ -45,10 +45,10 @@ def shingles(text, width):
     return {tuple(found[i:i + width]) for i in range(len(found) - width + 1)} if width else set()
 
 
-@pytest.mark.parametrize("few_pairs", [True, False])
-def test_jaccard_join_equals_all_pairs(spark, monkeypatch, few_pairs):
-    if few_pairs:
-        monkeypatch.setattr(jaccard_join, "PAIRS_PER_DOCUMENT", 0)   # leaders until they find nothing more
+@pytest.mark.parametrize("leaders_first", [True, False])
+def test_jaccard_join_equals_all_pairs(spark, monkeypatch, leaders_first):
+    if leaders_first:
+        monkeypatch.setattr(jaccard_join, "PAIRS_PER_KEY", 0)
     rows = list(enumerate(near_copies()))
     sets = {i: shingles(t, 5) for i, t in rows}
     root = {i: i for i in sets}
