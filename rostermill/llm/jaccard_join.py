@@ -85,8 +85,15 @@ def _fragments(width: int):
     return cut
 
 
-def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) similar enough: overlaps are counted per fragment and summed per pair."""
+def linked_pairs(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) similar enough: overlaps are counted per fragment and summed per pair.
+
+    Only documents that occur in a pair are read in full.
+    """
+    pairs = stored(pairs, "pairs")
+    named = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = stored(texts.join(named, "id", "left_semi").mapInPandas(
+        _fragments(width), "id long, size long, fragments array<array<long>>"), "fragments")
     cut = sets.select("id", "size", F.posexplode("fragments").alias("fragment", "shingles"))
     first = cut.select(F.col("id").alias("a"), F.col("size").alias("size_a"), "fragment", F.col("shingles").alias("of_a"))
     second = cut.select(F.col("id").alias("b"), F.col("size").alias("size_b"), "fragment", F.col("shingles").alias("of_b"))
@@ -153,25 +160,23 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
         F.min(F.struct("id", "name")).alias("head"), F.first("size").alias("size")).select("same", "head.*", "size"), "classes")
     rare = stored(texts.mapInPandas(_rarest(slot_sizes(signed), width, percent), "id long, rarest array<long>")
                   .join(classes.select("id", "size"), "id"), "rarest")
-    rare = rare.select("id", F.col("id").alias("label"), "size", F.posexplode("rarest").alias("place", "shingle"))
+    rare = rare.select("id", "size", F.posexplode("rarest").alias("place", "shingle"))
     shared = rare.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1").select("shingle")
-    keys = stored(rare.join(shared, "shingle"), "rare-shingles")
+    keys = stored(rare.join(shared, "shingle").withColumn("label", F.col("id")), "rare-shingles")
     groups = stored(keys.select("id", "label").distinct(), "groups")
-    sets = stored(texts.join(groups.select("id"), "id", "left_semi")
-                  .mapInPandas(_fragments(width), "id long, size long, fragments array<array<long>>"), "fragments")
     most, before, turn, open_keys = PAIRS_PER_KEY * keys.count(), float("inf"), 0, _still_mixed(keys)
     while True:
         turn += 1
         left = open_keys.agg(F.coalesce(F.sum("pairs"), F.lit(0))).first()[0]
         if left <= most or left > before / 2:
             break
-        links = stored(linked_pairs(_pairs_with_leaders(keys, percent, turn), sets, percent), "links")
+        links = stored(linked_pairs(_pairs_with_leaders(keys, percent, turn), texts, width, percent), "links")
         groups, before = _merged(groups, links), left
         keys = stored(keys.drop("label").join(groups, "id"), "rare-shingles")
         open_keys = stored(_still_mixed(keys), "open-keys")
     # Whatever still shares a rare shingle across groups is compared, so no link is lost.
     keys = keys.join(open_keys.select("shingle"), "shingle")
-    groups = _merged(groups, linked_pairs(_pairs_across_groups(keys, percent), sets, percent))
+    groups = _merged(groups, linked_pairs(_pairs_across_groups(keys, percent), texts, width, percent))
     placed = classes.join(groups, "id", "left").withColumn("label", F.coalesce("label", "id"))
     heads = placed.groupBy("label").agg(F.min(F.struct("id", "name"))["name"].alias("component_id"))
     of_class = placed.join(heads, "label").select("same", "component_id")
