@@ -26,7 +26,7 @@ from rostermill.sources.tables import read_table
 FRAGMENTS = 8
 # Slots in which shingles are counted, to tell rare from frequent.
 COUNT_SLOTS = 1 << 18
-# Leaders go on while more than this many pairs per shared rare shingle are left, and halve at least.
+# After the first leaders, more are asked while this many pairs per shared rare shingle are left, and halve.
 PAIRS_PER_KEY = 4
 # Leaders that documents of one group meet in a round.
 LEADERS = 8
@@ -90,7 +90,6 @@ def linked_pairs(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -
 
     Only documents that occur in a pair are read in full.
     """
-    pairs = stored(pairs, "pairs")
     named = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = stored(texts.join(named, "id", "left_semi").mapInPandas(
         _fragments(width), "id long, size long, fragments array<array<long>>"), "fragments")
@@ -109,30 +108,36 @@ def _close(x: str, y: str, percent: int):
     return left * (100 + percent) >= (F.col(f"{x}.size") + F.col(f"{y}.size")) * percent
 
 
+def _early(percent: int):
+    """Whether a shingle stands early enough to be the first that two sets of equal size share."""
+    return F.col("place") * (100 + percent) <= F.col("size") * (100 - percent)
+
+
 def _pairs_with_leaders(keys: DataFrame, percent: int, turn: int) -> DataFrame:
     """Each document with a leader for each of its rare shingles, if that lies in another group.
 
     A leader is of similar size, and of such documents the one with the fewest shingles that are
     rarer still: least edited, it resembles most of the others.
     """
-    keys = keys.withColumn("class", F.floor(F.log("size") / F.log(F.lit(100 / percent)) + F.lit(turn / 2)))
+    keys = keys.filter(_early(percent)).withColumn("class", F.floor(F.log("size") / F.log(F.lit(100 / percent)) + F.lit(turn / 2)))
     leaders = keys.groupBy("shingle", "class").agg(F.min_by(
         F.struct("id", "label", "size", "place"),
         F.struct("place", F.xxhash64("id", F.pmod("shingle", F.lit(LEADERS)), F.lit(turn)))).alias("y"))
     return keys.alias("x").join(leaders, ["shingle", "class"]) \
         .filter((F.col("x.label") != F.col("y.label")) & _close("x", "y", percent)) \
-        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
 def _pairs_across_groups(keys: DataFrame, percent: int) -> DataFrame:
     return keys.alias("x").join(keys.alias("y"), "shingle") \
         .filter((F.col("x.label") < F.col("y.label")) & _close("x", "y", percent)) \
-        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
-def _still_mixed(keys: DataFrame) -> DataFrame:
-    """Rare shingles that documents of several groups share, with the number of pairs across them."""
-    per_group = keys.groupBy("shingle", "label").agg(F.count("*").alias("n"))
+def _still_mixed(keys: DataFrame, percent: int) -> DataFrame:
+    """Rare shingles that documents of several groups share, with about how many pairs across
+    groups they leave to compare."""
+    per_group = keys.groupBy("shingle", "label").agg(F.count_if(_early(percent)).alias("n"))
     return per_group.groupBy("shingle").agg(
         F.count("*").alias("groups"), ((F.sum("n") ** 2 - F.sum(F.col("n") ** 2)) / 2).alias("pairs")) \
         .filter("groups > 1").select("shingle", "pairs")
@@ -164,19 +169,21 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     shared = rare.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1").select("shingle")
     keys = stored(rare.join(shared, "shingle").withColumn("label", F.col("id")), "rare-shingles")
     groups = stored(keys.select("id", "label").distinct(), "groups")
-    most, before, turn, open_keys = PAIRS_PER_KEY * keys.count(), float("inf"), 0, _still_mixed(keys)
-    while True:
-        turn += 1
+    most, left, turn, tested = PAIRS_PER_KEY * keys.count(), float("inf"), 0, None
+    while left > most:
+        turn, before = turn + 1, left
+        pairs = stored(_pairs_with_leaders(keys, percent, turn), "pairs")
+        tested = pairs if tested is None else tested.union(pairs)
+        groups = _merged(groups, linked_pairs(pairs, texts, width, percent))
+        keys = keys.drop("label").join(groups, "id")
+        open_keys = stored(_still_mixed(keys, percent), "open-keys")
+        keys = stored(keys.join(open_keys.select("shingle"), "shingle"), "rare-shingles")
         left = open_keys.agg(F.coalesce(F.sum("pairs"), F.lit(0))).first()[0]
-        if left <= most or left > before / 2:
+        if left > before / 2:
             break
-        links = stored(linked_pairs(_pairs_with_leaders(keys, percent, turn), texts, width, percent), "links")
-        groups, before = _merged(groups, links), left
-        keys = stored(keys.drop("label").join(groups, "id"), "rare-shingles")
-        open_keys = stored(_still_mixed(keys), "open-keys")
     # Whatever still shares a rare shingle across groups is compared, so no link is lost.
-    keys = keys.join(open_keys.select("shingle"), "shingle")
-    groups = _merged(groups, linked_pairs(_pairs_across_groups(keys, percent), texts, width, percent))
+    pairs = stored(_pairs_across_groups(keys, percent).join(tested, ["a", "b"], "left_anti"), "pairs")
+    groups = _merged(groups, linked_pairs(pairs, texts, width, percent))
     placed = classes.join(groups, "id", "left").withColumn("label", F.coalesce("label", "id"))
     heads = placed.groupBy("label").agg(F.min(F.struct("id", "name"))["name"].alias("component_id"))
     of_class = placed.join(heads, "label").select("same", "component_id")
