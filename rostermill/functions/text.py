@@ -82,6 +82,11 @@ def normalize_date(c) -> Column:
             .otherwise(F.coalesce(F.date_format(as_date, "dd.MM.yyyy"), s)))
 
 
+def calendar_date(c) -> Column:
+    """The date that a text of any accepted form names; null if no calendar has it."""
+    return F.call_function("try_to_date", normalize_date(c), F.lit("dd.MM.yyyy"))
+
+
 def pad_date(c) -> Column:
     """Pad day and month of a three-part dotted date to two digits, with no calendar check."""
     c = col_(c)

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions import text as X
-from .operators import dedup, detect, discovery, enrich, files, mail, normalize, reconcile, reports
+from .operators import (coverage, dedup, detect, discovery, enrich, files, mail, normalize, people, reconcile,
+                        reports)
 from .operators.layouts import SPLIT
 from .plans import ingest as P
 from .sinks import master as M
@@ -29,6 +30,7 @@ MAILBOX_BATCH_ID = 9_000_000_001
 SLICE_DAY = dt.date(2026, 3, 2)
 MONTH_END = dt.date(2026, 4, 30)
 PASSWORD_DAY = dt.date(2026, 4, 15)
+YEAR = (dt.date(2026, 1, 1), dt.date(2026, 12, 31))
 
 NORMALIZED = ["file_id", "row_idx"] + RECORD_FIELDS
 ENRICHED = NORMALIZED + ["clinic", "clinic_id", "policy_comment"]
@@ -486,6 +488,24 @@ def export_period_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     return books.select("period", "part", "rows", F.length("content").alias("size_bytes"))
 
 
+# -- people and their cover -------------------------------------------------------------
+
+def link_people(spark: SparkSession, folder: str) -> DataFrame:
+    return people.link_people(read_table(spark, folder, "roster_master"))
+
+
+def current_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return coverage.current_coverage(read_table(spark, folder, "roster_master"), RUN_DATE)
+
+
+def double_cover(spark: SparkSession, folder: str) -> DataFrame:
+    return coverage.double_cover(read_table(spark, folder, "roster_master"), *YEAR)
+
+
+def covered_days(spark: SparkSession, folder: str) -> DataFrame:
+    return coverage.covered_days(read_table(spark, folder, "roster_master"), *YEAR)
+
+
 # -- reconciliation ------------------------------------------------------------------------
 
 def sender_stats(spark: SparkSession, folder: str) -> DataFrame:

@@ -82,6 +82,14 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a frame as Parquet to the shared work folder and read it back, so that later steps
+    neither recompute it nor need the executors that made it."""
+    path = work_dir(df.sparkSession, purpose) + "/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage, so that later stages of a job that
     read it again neither recompute nor re-plan it.
