@@ -151,10 +151,12 @@ class IngestRun:
     @cached_property
     def appended(self) -> DataFrame:
         """The new master rows of this run, in master column order."""
-        return (self.new_records
-                .withColumn("processed_date", F.lit(self.as_of).cast("date"))
-                .withColumn("batch_id", F.lit(self.batch_id).cast("bigint"))
-                .select(*MASTER_COLUMNS))
+        return self.stamped(self.new_records).select(*MASTER_COLUMNS)
+
+    def stamped(self, records: DataFrame) -> DataFrame:
+        """Records with the run's date and batch number."""
+        return (records.withColumn("processed_date", F.lit(self.as_of).cast("date"))
+                .withColumn("batch_id", F.lit(self.batch_id).cast("bigint")))
 
 
 def ingest_folder_batch(inputs: Inputs, as_of: dt.date, batch_id: int) -> DataFrame:
@@ -255,8 +257,13 @@ def commit_with_reports(run: IngestRun, folder: str, handled: DataFrame | None =
     M.write_dead_letters(outcomes.filter(F.col("status").isin("convert_failed", "parse_error"))
                          .select("file_id", "filename", "status", "read_error"), f"{folder}/dead_letters")
     written = M.read_master(outcomes.sparkSession, f"{folder}/master")
-    M.write_period_csv(M.slice_day(written, run.as_of), run.t.clinic_rules, f"{folder}/extracts", "day")
+    appended = written.filter(F.col("batch_id") == run.batch_id)
+    # The day's extract also holds what earlier runs of the day appended.
+    earlier = M.slice_day(run.t.master, run.as_of).select(*MASTER_COLUMNS) \
+        .filter(~F.col("batch_id").eqNullSafe(F.lit(run.batch_id)))
+    M.write_period_csv(earlier.unionByName(M.slice_day(appended, run.as_of)), run.t.clinic_rules,
+                       f"{folder}/extracts", "day")
     if handled is not None:
         merge_ledger(run.t.ledger, handled, seen_at or dt.datetime.combine(run.as_of, dt.time())) \
             .write.mode("overwrite").parquet(f"{folder}/ledger")
-    return written.filter(F.col("batch_id") == run.batch_id)
+    return appended

@@ -110,12 +110,16 @@ def write_period_csv(master: DataFrame, clinic_rules: DataFrame, folder: str, ki
 
 
 def read_period_csv(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
-    """Read written extracts back, one row per data line, with the period name."""
+    """Read written extracts back, one row per data line, with the period name.
+
+    The writer turns each line feed inside a value into the file's line end; here it is one again.
+    """
     columns = columns or EXTRACT_COLUMNS
     schema = ", ".join(f"`{c}` string" for c in columns) + ", period string"
     df = (spark.read.options(**CSV_OPTIONS).schema(schema).option("enforceSchema", True)
           .option("multiLine", True).csv(folder))
-    return df.select("period", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns])
+    return df.select("period", *[
+        F.replace(F.coalesce(F.col(c), F.lit("")), F.lit("\r\n"), F.lit("\n")).alias(c) for c in columns])
 
 
 def append_master(records: DataFrame, path: str, batch_id: int) -> None:
@@ -127,10 +131,12 @@ def append_master(records: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy("processed_date", "batch_id").parquet(path))
 
 
+_TYPES = {"processed_date": "date", "batch_id": "bigint"}
+MASTER_SCHEMA = ", ".join(f"{c} {_TYPES.get(c, 'string')}" for c in MASTER_COLUMNS)
+
+
 def read_master(spark: SparkSession, path: str) -> DataFrame:
-    types = {"processed_date": "date", "batch_id": "bigint"}
-    schema = ", ".join(f"{c} {types.get(c, 'string')}" for c in MASTER_COLUMNS)
-    return spark.read.schema(schema).parquet(path).select(*MASTER_COLUMNS)
+    return spark.read.schema(MASTER_SCHEMA).parquet(path).select(*MASTER_COLUMNS)
 
 
 # Column layouts of older masters and extracts, by column count.

@@ -2,12 +2,13 @@
 
 import datetime as dt
 import os
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
 from rostermill.operators import reports
 from rostermill.plans.ingest import Inputs, IngestRun, commit_run
-from rostermill.sinks.master import read_master
+from rostermill.sinks.master import read_master, read_period_csv
 from rostermill.sources.tables import MASTER_COLUMNS, work_dir
 
 
@@ -53,7 +54,9 @@ def test_failed_master_write_leaves_the_ledger_alone(spark, monkeypatch):
 
     from rostermill.plans.ingest import commit_with_reports, ingest_mailbox_batch
     from rostermill.sinks import master
-    run, handled = ingest_mailbox_batch(Inputs.from_folder(spark, folder()),
+    base = Inputs.from_folder(spark, folder())
+    today = base.master.limit(5).withColumn("processed_date", F.lit(dt.date(2026, 6, 30)))
+    run, handled = ingest_mailbox_batch(replace(base, master=base.master.unionByName(today)),
                                         dt.datetime(2026, 6, 30, 23, 59, 59, tzinfo=dt.timezone.utc), 7)
     out = work_dir(spark, "commit")
     with monkeypatch.context() as patch:
@@ -65,6 +68,8 @@ def test_failed_master_write_leaves_the_ledger_alone(spark, monkeypatch):
     rows = commit_with_reports(run, out, handled)
     assert sorted(map(str, rows.collect())) == sorted(map(str, run.appended.collect()))
     assert {"master", "outcomes", "issues", "dead_letters", "extracts", "ledger"} <= set(os.listdir(local))
+    # The extract holds all rows of the day, those of earlier runs too.
+    assert read_period_csv(spark, f"{out}/extracts").count() == rows.count() + 5
     before = {r.message_id for r in run.t.ledger.collect()}
     after = {r.message_id for r in spark.read.parquet(f"{out}/ledger").collect()}
     assert after == before | {r.message_id for r in handled.collect()}
