@@ -22,7 +22,8 @@ def clinics(spark, small):
 
 def master_rows(days):
     pick = random.Random(3)
-    return [(f"Имя {k % 7}", *[pick.choice(ODD) for _ in range(10)], dt.date(2026, 3, 1 + k % days), k % 3)
+    # The fourth day has no line feeds in values, so that its lines can be put in another order.
+    return [(f"Имя {k % 7}", *[pick.choice(ODD if k % days != 3 else ODD[:2]) for _ in range(10)], dt.date(2026, 3, 1 + k % days), k % 3)
             for k in range(12 * days)]
 
 
