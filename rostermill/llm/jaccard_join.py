@@ -90,7 +90,8 @@ def linked_pairs(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -
 
     Only documents that occur in a pair are read in full.
     """
-    named = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    # Stored, so that the planner knows its size before it decides whether to shuffle the texts.
+    named = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared")
     sets = stored(texts.join(named, "id", "left_semi").mapInPandas(
         _fragments(width), "id long, size long, fragments array<array<long>>"), "fragments")
     cut = sets.select("id", "size", F.posexplode("fragments").alias("fragment", "shingles"))
@@ -163,8 +164,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     # Equal sets are one class, so copies never multiply; its first document stands for it.
     classes = stored(rows.filter("same IS NOT NULL").groupBy("same").agg(
         F.min(F.struct("id", "name")).alias("head"), F.first("size").alias("size")).select("same", "head.*", "size"), "classes")
+    heads = stored(classes.select("id", "size"), "class-heads")
     rare = stored(texts.mapInPandas(_rarest(slot_sizes(signed), width, percent), "id long, rarest array<long>")
-                  .join(classes.select("id", "size"), "id"), "rarest")
+                  .join(heads, "id"), "rarest")
     rare = rare.select("id", "size", F.posexplode("rarest").alias("place", "shingle"))
     shared = rare.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1").select("shingle")
     keys = stored(rare.join(shared, "shingle").withColumn("label", F.col("id")), "rare-shingles")
