@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions import text as X
-from .operators import (coverage, dedup, detect, discovery, enrich, files, mail, normalize, people, reconcile,
-                        reports)
+from .operators import (coverage, dedup, detect, discovery, enrich, files, mail, mapping, normalize, people,
+                        reconcile, reports)
 from .operators.layouts import SPLIT
 from .plans import ingest as P
 from .sinks import master as M
@@ -243,6 +243,14 @@ def resolve_stacked_headers(spark: SparkSession, folder: str) -> DataFrame:
     return out.drop("first_header")
 
 
+def propose_mappings(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns that the values of each file suggest, learned from files of other layouts."""
+    rows, formats = read_table(spark, folder, "sheet_rows"), _formats(spark, folder)
+    blocks = discovery.resolve_stacked_headers(rows, discovery.file_layouts(formats))
+    known = mapping.known_columns(normalize.tabular_profile(rows, formats), blocks)
+    return mapping.propose_mappings(rows, formats, known)
+
+
 def extract_labelled_values(spark: SparkSession, folder: str) -> DataFrame:
     return discovery.extract_labelled_values(read_table(spark, folder, "sheet_rows"), _formats(spark, folder))
 
