@@ -11,6 +11,7 @@ outcomes and the quality report, so a report and the append always agree.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -165,29 +166,28 @@ def ingest_folder_batch(inputs: Inputs, as_of: dt.date, batch_id: int) -> DataFr
 
 
 def mailbox_file_ids(inputs: Inputs, as_of: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    """Files a mailbox run reads, and the messages it reads them from.
+    """Files a mailbox run reads, and the messages it handles.
 
-    Messages are those the filters keep for ingestion and the ledger has not seen.
-    Their landed parts are read, and so are the members of their archives when
+    Messages are those the filters keep and the ledger has not seen; of notices kept for
+    their password alone no file is read.  The landed parts of the others are read, and so are the members of their archives when
     the mailbox has at least one password for the archive.  Returns
     ``(file_ids, messages)`` where messages carry ``pending`` = an archive of the
     message still lacks a password.
     """
     from ..operators import mail
     t = inputs
-    kept = (mail.filter_messages(t.messages, t.filter_rules, as_of).filter(F.col("use") == "ingest")
-            .select("mailbox", "uid")
+    kept = (mail.filter_messages(t.messages, t.filter_rules, as_of).select("mailbox", "uid", "use")
             .join(mail.drop_seen_messages(t.messages, t.ledger), ["mailbox", "uid"]))
-    parts = (t.messages.join(kept.select("mailbox", "uid"), ["mailbox", "uid"], "left_semi")
-             .select("mailbox", "uid", F.explode("parts").alias("p"))
-             .select("mailbox", "uid", F.col("p.file_id").alias("file_id"))
+    parts = (t.messages.join(kept.select("mailbox", "uid", "use"), ["mailbox", "uid"])
+             .select("mailbox", "uid", "use", F.explode("parts").alias("p"))
+             .select("mailbox", "uid", "use", F.col("p.file_id").alias("file_id"))
              .filter(F.col("file_id").isNotNull()))
     paired = mail.pair_archives_with_passwords(t.landed_files, t.messages, t.filter_rules)
     archives = (parts.join(paired, "file_id")
-                .select("mailbox", "uid", F.col("file_id").alias("archive_file_id"), "n_passwords"))
-    openable = archives.filter(F.col("n_passwords") > 0).select("archive_file_id")
+                .select("mailbox", "uid", "use", F.col("file_id").alias("archive_file_id"), "n_passwords"))
+    openable = archives.filter((F.col("n_passwords") > 0) & (F.col("use") == "ingest")).select("archive_file_id")
     members = (t.landed_files.join(openable, "archive_file_id", "left_semi").select("file_id"))
-    file_ids = parts.select("file_id").unionByName(members).distinct()
+    file_ids = parts.filter(F.col("use") == "ingest").select("file_id").unionByName(members).distinct()
     pending = (archives.filter(F.col("n_passwords") == 0).select("mailbox", "uid").distinct()
                .withColumn("pending", F.lit(True)))
     msgs = (kept.join(pending, ["mailbox", "uid"], "left")
@@ -214,7 +214,7 @@ def ingest_mailbox_batch(inputs: Inputs, as_of: dt.datetime, batch_id: int) -> t
 
 def commit_run(run: IngestRun, master_path: str, handled: DataFrame | None = None,
                ledger_path: str | None = None, seen_at: dt.datetime | None = None,
-               keys_path: str | None = None) -> None:
+               keys_path: str | None = None, append: Callable[[DataFrame, str, int], None] | None = None) -> None:
     """Write a run: the master append first, the ledger only after it succeeded.
 
     A failure between the two leaves the messages unrecorded, so the next run
@@ -222,12 +222,13 @@ def commit_run(run: IngestRun, master_path: str, handled: DataFrame | None = Non
     is written to ``ledger_path`` as a new table (the input ledger is not touched).
     With ``keys_path`` the batch's record keys are kept in a key table beside the
     master, which later runs read (``Inputs.master_keys``) instead of
-    re-normalizing the whole master history.
+    re-normalizing the whole master history.  ``append`` writes the rows of a batch to the master
+    table; ``append_master`` by default.
     """
     from ..operators.mail import merge_ledger
     from ..sinks.master import append_master
     rows = materialize(run.appended)
-    append_master(rows.drop("batch_id"), master_path, run.batch_id)
+    (append or append_master)(rows.drop("batch_id"), master_path, run.batch_id)
     if keys_path is not None:
         # The batch's keys, in their own batch partition, so a retry replaces them too.
         (dedup.batch_keys(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -239,24 +240,28 @@ def commit_run(run: IngestRun, master_path: str, handled: DataFrame | None = Non
 
 
 def commit_with_reports(run: IngestRun, folder: str, handled: DataFrame | None = None,
-                        seen_at: dt.datetime | None = None) -> DataFrame:
+                        seen_at: dt.datetime | None = None, master_path: str | None = None,
+                        keys_path: str | None = None,
+                        append: Callable[[DataFrame, str, int], None] | None = None) -> DataFrame:
     """Commit a run with everything that goes with it, and return its master rows read back.
 
     Under ``folder`` come, in this order: master, outcomes, issues, dead_letters and
     extracts of the run's day, and last the ledger with the ``handled`` messages.  A failure on the
     way leaves the ledger as it was, so the next run reads the same mail again; each
     part replaces that of an earlier attempt.  For a dry run read ``run.appended`` instead.
+    Runs that share a master name it in ``master_path``; for the last two see ``commit_run``.
     """
     from ..operators.mail import merge_ledger
     from ..operators.reports import quality_issues
     from ..sinks import master as M
-    commit_run(run, f"{folder}/master")
+    master_path = master_path or f"{folder}/master"
+    commit_run(run, master_path, keys_path=keys_path, append=append)
     outcomes = run.outcomes
     outcomes.write.mode("overwrite").parquet(f"{folder}/outcomes")
     quality_issues(run, outcomes).write.mode("overwrite").parquet(f"{folder}/issues")
     M.write_dead_letters(outcomes.filter(F.col("status").isin("convert_failed", "parse_error"))
                          .select("file_id", "filename", "status", "read_error"), f"{folder}/dead_letters")
-    written = M.read_master(outcomes.sparkSession, f"{folder}/master")
+    written = M.read_master(outcomes.sparkSession, master_path)
     appended = written.filter(F.col("batch_id") == run.batch_id)
     # The day's extract also holds what earlier runs of the day appended.
     earlier = M.slice_day(run.t.master, run.as_of).select(*MASTER_COLUMNS) \
