@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from .functions import text as X
 from .operators import (coverage, dedup, detect, discovery, enrich, files, mail, mapping, normalize, people,
-                        reconcile, reports)
+                        reconcile, reports, templates)
 from .operators.layouts import SPLIT
 from .plans import ingest as P
 from .sinks import master as M
@@ -251,6 +251,19 @@ def propose_mappings(spark: SparkSession, folder: str) -> DataFrame:
     return mapping.propose_mappings(rows, formats, known)
 
 
+def template_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Header templates of each sender's mailed files, with what changed from one to the next."""
+    rows, formats, landed = read_table(spark, folder, "sheet_rows"), _formats(spark, folder), \
+        read_table(spark, folder, "landed_files")
+    skipped = files.flag_skipped_files(landed, read_table(spark, folder, "filter_rules")).filter("skipped")
+    mailed = detect.mail_files(landed, read_mail(spark, folder)).join(landed.select("file_id", "landed_at"), "file_id") \
+        .join(skipped.select("file_id"), "file_id", "left_anti") \
+        .withColumn("sender", X.sender_address("sender"))
+    records = normalize.normalize_rosters(rows, formats)
+    return templates.template_changes(
+        mailed, templates.header_templates(rows, discovery.locate_headers(rows, formats)), records)
+
+
 def extract_labelled_values(spark: SparkSession, folder: str) -> DataFrame:
     return discovery.extract_labelled_values(read_table(spark, folder, "sheet_rows"), _formats(spark, folder))
 
