@@ -557,12 +557,17 @@ def reconcile_inbox_master(spark: SparkSession, folder: str) -> DataFrame:
                                           work_dir(spark, "reconciliation"))
 
 
+def days_back(filter_rules: DataFrame) -> int:
+    """Days that a mailbox run looks back; 7 without a rule."""
+    days = filter_rules.filter(F.col("rule_set") == "days_back").select(F.col("value").cast("int")).first()
+    return int(days[0]) if days and days[0] is not None else 7
+
+
 def retry_pending_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """When mailed archives became openable, worked out at once over all landed mail."""
     from .streaming.streams import retry_pending_archives as retry
     rules = read_table(spark, folder, "filter_rules")
-    days = rules.filter(F.col("rule_set") == "days_back").select(F.col("value").cast("int")).first()
-    return retry(read_table(spark, folder, "landed_files"), read_mail(spark, folder), rules,
-                 int(days[0]) if days and days[0] is not None else 7)
+    return retry(read_table(spark, folder, "landed_files"), read_mail(spark, folder), rules, days_back(rules))
 
 
 def ingest_mailbox_batch(spark: SparkSession, folder: str) -> DataFrame:
