@@ -109,6 +109,12 @@ def write_period_csv(master: DataFrame, clinic_rules: DataFrame, folder: str, ki
      .partitionBy("period").options(**CSV_OPTIONS).csv(folder))
 
 
+def write_empty_day(spark: SparkSession, folder: str, day: dt.date) -> None:
+    """Replace a day's extract by its heading alone, for a day that has no rows any more."""
+    none = spark.createDataFrame([], MASTER_SCHEMA).select(*labelled_columns(EXTRACT_COLUMNS))
+    none.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{folder}/period=records_{day:%Y-%m-%d}")
+
+
 def read_period_csv(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
     """Read written extracts back, one row per data line, with the period name.
 
