@@ -274,9 +274,11 @@ def extract_coverage_periods(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- normalization ---------------------------------------------------------------
 
-def _records(spark, folder) -> DataFrame:
-    """Records of every file of a known layout (no skip rules)."""
+def _records(spark, folder, layout: str | None = None) -> DataFrame:
+    """Records of every file of a known layout, or of one layout (no skip rules)."""
     rows, formats = read_table(spark, folder, "sheet_rows"), _formats(spark, folder)
+    if layout is not None:
+        formats = formats.filter(discovery.layout_of("format") == layout)
     return materialize(normalize.normalize_rosters(rows, formats, normalize.tabular_profile(rows, formats)))
 
 
@@ -286,8 +288,7 @@ def normalize_rosters(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalized_layout(spark: SparkSession, folder: str, layout: str) -> DataFrame:
     """Records of the files of one layout."""
-    fmt = _formats(spark, folder).filter(discovery.layout_of("format") == layout).select("file_id")
-    return _records(spark, folder).join(fmt, "file_id", "left_semi").select(*NORMALIZED)
+    return _records(spark, folder, layout).select(*NORMALIZED)
 
 
 def normalize_reso(spark, folder):

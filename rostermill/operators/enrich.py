@@ -114,7 +114,9 @@ def pick_policy_comments(sheet_rows: DataFrame) -> DataFrame:
                   F.struct("sheet_idx", F.lit(1).alias("strategy"), F.col("kw_rank").alias("a"),
                            F.col("row_idx").alias("b"), F.col("pos").alias("c"),
                            F.col("k").alias("d")).alias("o")))
-    cells = (sheet_rows.select("file_id", "sheet_idx", "row_idx", F.posexplode("cells").alias("pos", "cell"))
+    # Few rows hold a long cell; only those are taken apart.
+    long_rows = sheet_rows.filter(F.exists("cells", lambda c: F.length(c) > COMMENT_TEXT_MIN))
+    cells = (long_rows.select("file_id", "sheet_idx", "row_idx", F.posexplode("cells").alias("pos", "cell"))
              .filter(F.col("cell").isNotNull())
              .withColumn("v", X.strip_ws("cell")))
     s2 = (cells.filter((F.length("v") > COMMENT_TEXT_MIN)
