@@ -26,6 +26,9 @@ CHUNK = 1 << 20
 DIGITS_32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 LETTERS_32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 INDEX_SUFFIX = ".idx"
+PAGE_ID = "<urn:page:"
+# The standard's name for revisits of a page with an equal payload.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = "record_id long, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary"
 
 
@@ -44,6 +47,7 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, id_col: st
     written in full as a response; the others become revisit records that refer to it and keep
     only the headers.  Null payloads are empty ones.  Pages without an id refer to others but
     are never referred to; if all copies lack an id, or share the largest one, they are responses.
+    Their records are named by random ids.
     """
     rows = pages.select(F.col(id_col).cast("long").alias("id"),
                         F.regexp_replace(F.coalesce(url_col, F.lit("")), r"\s+", "%20").alias("url"),
@@ -63,11 +67,13 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, id_col: st
         return F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit(""))
 
     def page(key: Column) -> Column:
-        return F.concat(F.lit("<urn:page:"), key.cast("string"), F.lit(">"))
+        return F.concat(F.lit(PAGE_ID), key.cast("string"), F.lit(">"))
     record = F.concat(
         F.lit("WARC/1.1\r\n"), header("WARC-Type", F.when(again, "revisit").otherwise("response")),
-        header("WARC-Record-ID", page(F.col("id"))), header("WARC-Target-URI", F.col("url")),
-        header("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        header("WARC-Profile", F.when(again, SAME_PAYLOAD)),
+        header("WARC-Record-ID", F.coalesce(page(F.col("id")), F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">")))),
+        header("WARC-Target-URI", F.col("url")),
+        header("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         header("WARC-Refers-To", F.when(again, page(F.col("original")))),
         header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         F.lit("Content-Type: application/http; msgtype=response\r\nContent-Length: "),
@@ -149,7 +155,7 @@ def normalize_archives(spark: SparkSession, source: str, folder: str, level: int
 
 
 def _page(value: str | None) -> int | None:
-    return int(value[len("<urn:page:"):-1]) if value else None
+    return int(value[len(PAGE_ID):-1]) if value and value.startswith(PAGE_ID) else None
 
 
 def _fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -4,6 +4,7 @@ All texts here are made up for the tests.
 """
 
 import base64
+import gzip
 import hashlib
 import os
 import random
@@ -242,6 +243,10 @@ def test_archives_round_trip(spark, tmp_path):
     archive = next(p for p in (tmp_path / "members").iterdir() if p.name.endswith(".warc.gz"))
     offset, length = map(int, (archive.parent / f"{archive.name}.idx").read_text().split("\n")[0].split("\t"))
     assert zlib.decompress(archive.read_bytes()[offset:offset + length], wbits=31).startswith(b"WARC/1.1")
+    # Every record has a name of its own, and revisits say what they have in common with their response.
+    heads = b"".join(gzip.decompress(p.read_bytes()) for p in (tmp_path / "members").glob("*.warc.gz"))
+    assert len(set(re.findall(rb"WARC-Record-ID: <urn:\w+:[\w-]+>", heads))) == 6
+    assert heads.count(b"WARC-Profile: http://netpreserve.org/") == heads.count(b"WARC-Type: revisit") == 3
 
 
 OPERATORS = {
