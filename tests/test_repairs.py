@@ -94,3 +94,10 @@ def test_readers_keep_the_old_version_until_the_new_one_is_whole(spark, tmp_path
     assert versions.read_current(spark, table, "n long").count() == 5
     assert versions.publish(spark.range(7).toDF("n"), table) == 2
     assert versions.read_current(spark, table, "n long").count() == 7
+
+
+def test_published_partitions_hold_few_files(spark, tmp_path):
+    rows = spark.range(0, 4000, 1, 40).select((F.col("id") % 20).alias("day"), "id")
+    versions.publish(rows, str(tmp_path / "t"), ("day",))
+    assert len(list((tmp_path / "t").glob("data-*/day=*/*.parquet"))) == 20
+    assert versions.read_current(spark, str(tmp_path / "t"), "id bigint, day bigint").distinct().count() == 4000
