@@ -15,6 +15,8 @@ from ..functions import text as X
 from .dedup import with_record_key
 
 CONTRACT = ["k_name", "k_policy", "insurer"]
+# Every step after the first holds the rows of its task once more, so a task gets no more than about these.
+ROWS_PER_TASK = 100_000
 
 
 def spells(master: DataFrame) -> DataFrame:
@@ -32,6 +34,7 @@ def spells(master: DataFrame) -> DataFrame:
                         X.calendar_date("coverage_start").alias("first"),
                         X.calendar_date("coverage_end").alias("last")).distinct()
     detached = F.when(F.col("k_clinic") == "", F.coalesce("last", "first", "processed_date"))
+    rows = rows.repartition(master.count() // ROWS_PER_TASK + 1, *CONTRACT)
     newest_first = Window.partitionBy(*CONTRACT).orderBy(F.desc("processed_date"), F.desc("batch_id"))
     # Rows processed at the same time are peers of this window, so they count as well.
     ended = F.min(detached).over(newest_first.rangeBetween(Window.unboundedPreceding, Window.currentRow))

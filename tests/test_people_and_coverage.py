@@ -142,3 +142,9 @@ def test_long_chains_and_stars_are_single_groups(spark):
     edges = [(i, i + 1) for i in range(80)] + [(100, k) for k in range(101, 150)] + [(7, 7)]
     found = graph.connected(spark.createDataFrame(edges, "a long, b long")).collect()
     assert len(found) == 81 + 50 and len({r.label for r in found}) == 2
+
+
+def test_tasks_follow_the_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(coverage, "ROWS_PER_TASK", 40)
+    master = spark.createDataFrame(random_rows(5), MASTER_SCHEMA)
+    assert coverage.spells(master).rdd.getNumPartitions() == master.count() // 40 + 1
