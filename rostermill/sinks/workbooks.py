@@ -1,15 +1,18 @@
 """Day and month extracts as .xlsx workbooks (sheet ``Данные``), built on the executors.
 
-Rows are grouped by period and by a shard number; a period with more rows than
-fit one workbook is split into several shards, so no task ever holds more than
-``rows_per_book`` rows.  The shard count of each period comes from a small
-per-period count, so shards stay balanced whatever the period sizes.
+Rows are brought together by period and by a shard number; a period with more rows
+than fit one workbook is split into several shards.  The shard count of each period
+comes from a small per-period count, so shards stay balanced whatever the period sizes.
+Rows are rendered as they arrive, so a task holds one batch of rows and the compressed
+workbook, never a sheet's text.
 """
 
 from __future__ import annotations
 
 import io
 import zipfile
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby
 from xml.sax.saxutils import escape
 
 import pandas as pd
@@ -45,9 +48,8 @@ def _row_xml(r: int, values) -> str:
     return f'<row r="{r}">{cells}</row>'
 
 
-def render_book(header: list[str], rows) -> bytes:
+def render_book(header: list[str], rows: Iterable) -> bytes:
     """One workbook with a single sheet: a header row, then the rows, all as text cells."""
-    body = [_row_xml(1, header)] + [_row_xml(i + 2, r) for i, r in enumerate(rows)]
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
         z.writestr("[Content_Types].xml",
@@ -67,16 +69,26 @@ def render_book(header: list[str], rows) -> bytes:
         z.writestr("xl/_rels/workbook.xml.rels", f'<?xml version="1.0" encoding="UTF-8"?><Relationships '
                    f'xmlns="{_PKG}"><Relationship Id="rId1" Type="{_REL}/worksheet" '
                    'Target="worksheets/sheet1.xml"/></Relationships>')
-        z.writestr("xl/worksheets/sheet1.xml", f'<?xml version="1.0" encoding="UTF-8"?><worksheet '
-                   f'xmlns="{_MAIN}"><sheetData>{"".join(body)}</sheetData></worksheet>')
+        with z.open("xl/worksheets/sheet1.xml", "w") as out:
+            out.write(f'<?xml version="1.0" encoding="UTF-8"?><worksheet xmlns="{_MAIN}"><sheetData>'.encode())
+            for i, row in enumerate(chain([header], rows), start=1):
+                out.write(_row_xml(i, row).encode())
+            out.write(b"</sheetData></worksheet>")
     return buf.getvalue()
 
 
-def _render_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["source_file", "full_name", "_order"])
-    rows = pdf[MIRROR_COLUMNS].itertuples(index=False, name=None)
-    return pd.DataFrame({"period": [pdf["period"].iloc[0]], "part": [int(pdf["shard"].iloc[0])],
-                         "rows": [len(pdf)], "content": [render_book(BOOK_LABELS, rows)]})
+def _render_books(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A workbook for each run of rows with the same period and shard."""
+    rows = (r for pdf in batches for r in pdf[["period", "shard", *MIRROR_COLUMNS]].itertuples(index=False, name=None))
+    for (period, shard), book in groupby(rows, key=lambda r: r[:2]):
+        count = 0
+
+        def values():
+            nonlocal count
+            for count, row in enumerate(book, start=1):
+                yield row[2:]
+        content = render_book(BOOK_LABELS, values())
+        yield pd.DataFrame({"period": [period], "part": [shard], "rows": [count], "content": [content]})
 
 
 def period_workbooks(master: DataFrame, clinic_rules: DataFrame, kind: str,
@@ -93,5 +105,7 @@ def period_workbooks(master: DataFrame, clinic_rules: DataFrame, kind: str,
                .withColumn("_order", order)
                .withColumn("shard", F.pmod(F.col("_order"), F.col("shards")).cast("int"))
                .drop("shards"))
-    return sharded.groupBy("period", "shard").applyInPandas(
-        _render_group, "period string, part int, rows long, content binary")
+    in_order = sharded.repartition("period", "shard") \
+        .sortWithinPartitions("period", "shard", "source_file", "full_name", "_order")
+    return in_order.select("period", "shard", *MIRROR_COLUMNS).mapInPandas(
+        _render_books, "period string, part int, rows long, content binary")

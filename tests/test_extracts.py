@@ -1,6 +1,7 @@
 """Extracts written as CSV and as workbooks read back equal the master rows."""
 
 import datetime as dt
+import tracemalloc
 
 from rostermill.sinks import master as M
 from rostermill.sinks import workbooks as W
@@ -35,6 +36,14 @@ def test_month_workbooks_round_trip(spark):
     assert len(books) == 2   # three rows at two per book give two shards
 
 
+def test_a_sheet_is_rendered_row_by_row():
+    tracemalloc.start()
+    book = W.render_book(W.BOOK_LABELS, ([f"{k}"] * 11 for k in range(20_000)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 5_000_000 and sum(1 for _ in decode_workbook(book)) == 20_001
+
+
 def test_day_csv_round_trip(spark, tmp_path):
     m, clinics = small_master(spark)
     out = str(tmp_path / "extracts")
