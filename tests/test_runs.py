@@ -73,3 +73,13 @@ def test_failed_master_write_leaves_the_ledger_alone(spark, monkeypatch):
     before = {r.message_id for r in run.t.ledger.collect()}
     after = {r.message_id for r in spark.read.parquet(f"{out}/ledger").collect()}
     assert after == before | {r.message_id for r in handled.collect()}
+
+
+def test_sheet_rows_of_a_run_are_picked_out_once(spark, small):
+    inputs = Inputs.from_folder(spark, small)
+    some = inputs.sheet_rows.select("file_id").distinct().orderBy("file_id").limit(3)
+    run = IngestRun(inputs, dt.date(2026, 6, 30), 1, file_ids=some)
+    wanted = inputs.sheet_rows.join(run.files.select("file_id"), "file_id", "left_semi")
+    assert sorted(map(str, run.rows.collect())) == sorted(map(str, wanted.select(*run.rows.columns).collect()))
+    assert "Join" in wanted._jdf.queryExecution().toString()
+    assert "Join" not in run.rows._jdf.queryExecution().toString()
