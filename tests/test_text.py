@@ -64,3 +64,10 @@ def test_assemble_name(spark):
 def test_sender_address(spark):
     got = one_col(spark, ['"Отдел" <Lists@Ins.Example.com>', " bare@x.example "], X.sender_address)
     assert got == ["lists@ins.example.com", "bare@x.example"]
+
+
+def test_plain_dates_stay_as_they_are(spark):
+    plain = ["01.04.2026", "31.02.2026", "00.00.0000", "99.99.9999"]
+    for rule in (X.pad_date, X.normalize_date):
+        assert one_col(spark, plain, rule) == plain
+    assert one_col(spark, ["01.04.2026\n", " 1.4.2026"], X.normalize_date) == ["01.04.2026"] * 2
