@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from rostermill.sinks.master import MASTER_SCHEMA
+from rostermill.sinks.master import MASTER_SCHEMA, append_master, read_master, write_batches
 from rostermill.sinks.table import MasterTable
 
 JUNE = dt.date(2026, 6, 1)
@@ -65,3 +65,13 @@ def test_failed_compaction_loses_no_row(spark, tmp_path, monkeypatch):
     assert content(table.read()) == whole
     assert table.compact(JUNE.replace(day=9)).agg(F.sum("rows")).first()[0] == 2
     assert content(table.read()) == whole
+
+
+def test_every_day_and_batch_has_one_file(spark, tmp_path):
+    rows = batch(spark, 1, [(f"a{k}", 1 + k % 2) for k in range(40)]).repartition(4)
+    append_master(rows, str(tmp_path / "appended"), 7)
+    assert len(list((tmp_path / "appended").rglob("*.parquet"))) == 2
+    many = rows.unionByName(rows.withColumn("batch_id", F.lit(2).cast("bigint")))
+    write_batches(many, str(tmp_path / "written"))
+    assert len(list((tmp_path / "written").rglob("*.parquet"))) == 4
+    assert content(read_master(spark, str(tmp_path / "written"))) == content(many)
