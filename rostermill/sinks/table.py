@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.tables import MASTER_COLUMNS, read_or_empty, stored
+from ..sources.tables import MASTER_COLUMNS, read_or_empty
 from .master import MASTER_SCHEMA, append_master
 from .versions import newest_version, publish, read_current
 
@@ -76,11 +76,14 @@ class MasterTable:
         version, days = self.closed_days()
         before = max([as_of] + [d.closed_before for d in days])
         fresh = self._unmerged(version, days).filter(F.col("processed_date") < F.lit(before))
-        touched = {r[0] for r in fresh.select("processed_date").distinct().collect()}   # one row per day
-        if not touched:
+        expected = dict(fresh.groupBy("processed_date").agg(F.count("*")).collect())   # one row per day
+        if not expected:
             return self._report(days)
-        rows = fresh.unionByName(self._merged([d for d in days if d.day in touched]))
-        sizes = stored(rows.groupBy("processed_date").agg(F.count("*").alias("day_rows")), "day-sizes")
+        touched = [d for d in days if d.day in expected]
+        # Rows of merged days were counted when they were merged, so each small file is opened once to count.
+        expected |= {d.day: expected[d.day] + d.rows for d in touched}
+        rows = fresh.unionByName(self._merged(touched))
+        sizes = self.spark.createDataFrame(list(expected.items()), "processed_date date, day_rows bigint").coalesce(1)
         # Each part of a day is one file; rows are dealt in turn, so parts are equally large.
         part = F.monotonically_increasing_id() % F.ceil(F.col("day_rows") / self.rows_per_file)
         folder = f"merge=m{uuid.uuid4().hex[:12]}"
@@ -91,10 +94,9 @@ class MasterTable:
             .groupBy("processed_date", "part", "batch_id").agg(F.count("*").alias("n")).groupBy("processed_date") \
             .agg(F.count_distinct("batch_id").alias("batches"), F.sum("n").alias("rows"),
                  F.count_distinct("part").alias("files")).collect()
-        expected = {r.processed_date: r.day_rows for r in sizes.collect()}
         if {r.processed_date: r.rows for r in written} != expected:
             raise RuntimeError("the merged files do not hold the rows of their days; the old files stay in use")
-        listed = [(d.day, d.folder, d.batches, d.rows, d.files, before) for d in days if d.day not in touched] \
+        listed = [(d.day, d.folder, d.batches, d.rows, d.files, before) for d in days if d.day not in expected] \
             + [(r.processed_date, folder, r.batches, r.rows, r.files, before) for r in written]
         publish(self.spark.createDataFrame(listed, DAYS_SCHEMA).coalesce(1), f"{self.path}/days")
         return self._report(self.closed_days()[1])
