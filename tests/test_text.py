@@ -1,7 +1,13 @@
 """Column expressions on small hand-made values, odd ones included."""
 
+import contextlib
+import io
+import re
+
+from pyspark.sql import functions as F
 
 from rostermill.functions import text as X
+from rostermill.operators.dedup import KEY_COLUMNS, KEY_SOURCES, with_record_key
 
 
 def one_col(spark, values, fn):
@@ -71,3 +77,28 @@ def test_plain_dates_stay_as_they_are(spark):
     for rule in (X.pad_date, X.normalize_date):
         assert one_col(spark, plain, rule) == plain
     assert one_col(spark, ["01.04.2026\n", " 1.4.2026"], X.normalize_date) == ["01.04.2026"] * 2
+
+
+def largest_method(df):
+    """Bytes of the largest method that Spark generates for a frame."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("codegen")
+    return max(map(int, re.findall(r"maxMethodCodeSize:([0-9]+)", out.getvalue())))
+
+
+def test_rules_stay_small_enough_to_be_compiled(spark, small):
+    # The JVM never compiles methods of more than 8,000 bytes and runs them many times slower.
+    master = spark.read.parquet(f"{small}/roster_master.parquet")
+    rows = spark.read.parquet(f"{small}/sheet_rows.parquet")
+    assert largest_method(with_record_key(master.select(*KEY_SOURCES)).select(*KEY_COLUMNS)) < 8000
+    assert largest_method(master.select(*[X.normalize_date(c) for c in
+                                          ("birth_date", "coverage_start", "coverage_end")])) < 8000
+    assert largest_method(rows.select(*[X.clean_cell(F.get("cells", F.lit(i))) for i in range(11)])) < 8000
+
+
+def test_padding_and_times_of_day(spark):
+    assert one_col(spark, [" -5.+4.2026", "007.0.x", "1.2.3.4", "1.4."], X.pad_date) == \
+        ["-5.04.2026", "07.00.x", "1.2.3.4", "01.04."]
+    assert one_col(spark, ["1.3.2026 23:59:59", "1.3.2026 24:00:00", "1/3/2026\t7:5:0", "1-3-2026 10:00:00"],
+                   X.normalize_date) == ["01.03.2026", "1.3.2026 24:00:00", "01.03.2026", "1-3-2026 10:00:00"]
