@@ -15,15 +15,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from rostermill.llm.common import numbered, stored
 from rostermill.llm.near_dedup import components, shingle_set
 from rostermill.sources.tables import read_table
 
 FRAGMENTS = 8
+# Fragments compared first: most pairs differ so much there that the others need not be read.
+FIRST_FRAGMENTS = 2
 # Slots in which shingles are counted, to tell rare from frequent.
 COUNT_SLOTS = 1 << 18
 # After the first leaders, more are asked while this many pairs per shared rare shingle are left, and halve.
@@ -59,15 +61,17 @@ def slot_sizes(signed: DataFrame) -> np.ndarray:
 
 
 def _rarest(slots: np.ndarray, width: int, percent: int):
-    """The rarest shingles of each text, rarest first: as many as a similar set could lack, and one."""
+    """Size and digest of each text's set, and its rarest shingles, rarest first: as many as a similar
+    set could lack, and one."""
     def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rarest = []
+            rows = []
             for text in batch["text"]:
                 own = shingle_set(text, width)
                 order = np.lexsort((own, slots[(own % np.uint64(COUNT_SLOTS)).astype(np.int64)]))
-                rarest.append(own[order[:len(own) * (100 - percent) // 100 + 1]].view(np.int64))
-            yield pd.DataFrame({"id": batch["id"], "rarest": rarest})
+                rows.append((len(own), xxh3_64_intdigest(own.tobytes()) - 2 ** 63,
+                             own[order[:len(own) * (100 - percent) // 100 + 1]].view(np.int64)))
+            yield pd.DataFrame(rows, columns=["size", "set", "rarest"]).assign(id=batch["id"].to_numpy())
     return pick
 
 
@@ -80,26 +84,43 @@ def _fragments(width: int):
             for at in range(0, len(batch), 500):
                 part = batch[at:at + 500]
                 sets = [shingle_set(t, width) for t in part["text"]]
-                yield pd.DataFrame({"id": part["id"], "size": [len(s) for s in sets], "fragments": [
-                    [f.view(np.int64) for f in np.split(s, np.searchsorted(s, bounds))] for s in sets]})
+                cuts = [[f.view(np.int64) for f in np.split(s, np.searchsorted(s, bounds))] for s in sets]
+                yield pd.DataFrame({"id": part["id"], "size": [len(s) for s in sets],
+                                    "early": [c[:FIRST_FRAGMENTS] for c in cuts],
+                                    "late": [c[FIRST_FRAGMENTS:] for c in cuts]})
     return cut
 
 
+def _compared(pairs: DataFrame, sets: DataFrame, part: str, fragments: int) -> DataFrame:
+    """The pairs with ``common``, increased by what they share in these fragments, and ``rest``, what they
+    could still share in others."""
+    cut = sets.select("id", "size", F.posexplode(part).alias("fragment", "shingles")).repartition("id", "fragment")
+
+    def of(x):
+        return cut.select(F.col("id").alias(x), "fragment", F.col("size").alias(f"size_{x}"), F.col("shingles").alias(f"of_{x}"))
+
+    left = [F.first(f"size_{x}") - F.sum(F.size(f"of_{x}")) for x in "ab"]
+    return pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(fragments - 1)))) \
+        .join(of("a"), ["a", "fragment"]).join(of("b"), ["b", "fragment"]).groupBy("a", "b").agg(
+            (F.first("common") + F.sum(F.size(F.array_intersect("of_a", "of_b")))).alias("common"),
+            F.least(*left).alias("rest"), F.first(F.col("size_a") + F.col("size_b")).alias("both"))
+
+
 def linked_pairs(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) similar enough: overlaps are counted per fragment and summed per pair.
 
-    Only documents that occur in a pair are read in full.
+    Only documents that occur in a pair are read in full.  Pairs that could not be similar even if they
+    shared everything after the first fragments are dropped before the others are compared.
     """
     # Stored, so that the planner knows its size before it decides whether to shuffle the texts.
     named = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared")
     sets = stored(texts.join(named, "id", "left_semi").mapInPandas(
-        _fragments(width), "id long, size long, fragments array<array<long>>"), "fragments")
-    cut = sets.select("id", "size", F.posexplode("fragments").alias("fragment", "shingles"))
-    first = cut.select(F.col("id").alias("a"), F.col("size").alias("size_a"), "fragment", F.col("shingles").alias("of_a"))
-    second = cut.select(F.col("id").alias("b"), F.col("size").alias("size_b"), "fragment", F.col("shingles").alias("of_b"))
-    return pairs.join(first, "a").join(second, ["b", "fragment"]) \
-        .groupBy("a", "b").agg(F.sum(F.size(F.array_intersect("of_a", "of_b"))).alias("common"),
-                               F.first(F.col("size_a") + F.col("size_b")).alias("both")) \
+        _fragments(width), "id long, size long, early array<array<long>>, late array<array<long>>"), "fragments")
+    early = _compared(pairs.withColumn("common", F.lit(0).cast("long")), sets, "early", FIRST_FRAGMENTS)
+    likely = stored(early.filter((F.col("common") + F.col("rest")) * (100 + percent) >= F.col("both") * percent)
+                    .select("a", "b", "common"), "likely-pairs")
+    left = stored(likely.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared")
+    return _compared(likely, sets.join(left, "id", "left_semi"), "late", FRAGMENTS - FIRST_FRAGMENTS) \
         .filter(F.col("common") * (100 + percent) >= F.col("both") * percent).select("a", "b")
 
 
@@ -164,12 +185,14 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     # Equal sets are one class, so copies never multiply; its first document stands for it.
     classes = stored(rows.filter("same IS NOT NULL").groupBy("same").agg(
         F.min(F.struct("id", "name")).alias("head"), F.first("size").alias("size")).select("same", "head.*", "size"), "classes")
-    heads = stored(classes.select("id", "size"), "class-heads")
-    rare = stored(texts.mapInPandas(_rarest(slot_sizes(signed), width, percent), "id long, rarest array<long>")
-                  .join(heads, "id"), "rarest")
-    rare = rare.select("id", "size", F.posexplode("rarest").alias("place", "shingle"))
-    shared = rare.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1").select("shingle")
-    keys = stored(rare.join(shared, "shingle").withColumn("label", F.col("id")), "rare-shingles")
+    heads = stored(classes.select("id"), "class-heads")
+    rare = texts.mapInPandas(_rarest(slot_sizes(signed), width, percent), "id long, size long, set long, rarest array<long>") \
+        .select("id", "size", "set", F.posexplode("rarest").alias("place", "shingle"))
+    # Most rare shingles occur in one set only; they go before the others are matched with anything.
+    holders = Window.partitionBy("shingle")
+    shared = rare.withColumn("mixed", F.min("set").over(holders) < F.max("set").over(holders)).filter("mixed")
+    keys = stored(shared.join(heads, "id", "left_semi").select("shingle", "id", "size", "place", F.col("id").alias("label")),
+                  "rare-shingles")
     groups = stored(keys.select("id", "label").distinct(), "groups")
     most, left, turn, tested = PAIRS_PER_KEY * keys.count(), float("inf"), 0, None
     while left > most:

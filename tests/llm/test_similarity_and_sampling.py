@@ -71,6 +71,21 @@ def test_jaccard_join_of_odd_and_empty_tables(spark):
     assert jaccard_join.similar_groups(table.limit(0)).count() == 0
 
 
+def test_unlike_pairs_are_dropped_after_the_first_fragments(spark, monkeypatch):
+    kept, store = {}, jaccard_join.stored
+
+    def keep(df, purpose):
+        kept[purpose] = store(df, purpose)
+        return kept[purpose]
+    monkeypatch.setattr(jaccard_join, "stored", keep)
+    base, passage = words(300, 11), words(30, 12)
+    texts = [base, base[:-1] + ["changed"], words(300, 13) + passage, words(300, 14) + passage]
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "id long, text string")
+    pairs = spark.createDataFrame([(0, 1), (0, 2), (2, 3)], "a long, b long")
+    assert [tuple(r) for r in jaccard_join.linked_pairs(pairs, table, 5, 80).collect()] == [(0, 1)]
+    assert [(r.a, r.b) for r in kept["likely-pairs"].collect()] == [(0, 1)]
+
+
 def plain_clusters(vectors, k, rounds):
     """Plain Python over {id: list of floats}; every distance is worked out."""
     whole = {i: [math.floor(256 * x) for x in v] for i, v in vectors.items()}
